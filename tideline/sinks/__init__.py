@@ -1,0 +1 @@
+"""Writers: files, topics, JDBC, custom per-task writers and tables."""

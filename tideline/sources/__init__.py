@@ -1,0 +1 @@
+"""Readers and parsers that turn raw inputs into typed rows."""
