@@ -1,0 +1 @@
+"""Structured Streaming jobs: checkpointed, restartable, append-only outputs."""
