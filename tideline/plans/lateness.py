@@ -13,7 +13,8 @@ from tideline.plans.common import (PULSES_ONCE_SQL, READINGS_ONCE_SQL,
                                    readings, readings_once)
 
 DELAY_MS = 3000
-EVENT_MS = F.col("ts") * 1000
+def _event_ms():
+    return F.col("ts") * 1000
 
 
 def readings_with_watermark(spark: SparkSession, data_dir: str,
@@ -21,7 +22,7 @@ def readings_with_watermark(spark: SparkSession, data_dir: str,
     """Readings (once each) with ``wm_ms``, the watermark before each row."""
     raw = readings(spark, data_dir)
     r = readings_once(spark, data_dir).select(*cols)
-    return lateness.with_watermark_before(r, arrival_order(), EVENT_MS, DELAY_MS,
+    return lateness.with_watermark_before(r, arrival_order(), _event_ms(), DELAY_MS,
                                           chunk=arrival_chunk(raw))
 
 
@@ -29,7 +30,7 @@ def event_time(spark: SparkSession, data_dir: str, delay_s: int = 3) -> DataFram
     """Event time of each reading and the watermark after it."""
     raw = readings(spark, data_dir)
     r = readings_once(spark, data_dir).select("rec_id", "ts", "arrival")
-    w = lateness.with_watermark_after(r, arrival_order(), EVENT_MS, delay_s * 1000,
+    w = lateness.with_watermark_after(r, arrival_order(), _event_ms(), delay_s * 1000,
                                       chunk=arrival_chunk(raw))
     return w.select("rec_id", F.timestamp_seconds("ts").alias("event_time"),
                     F.timestamp_millis("wm_ms").alias("watermark"))
@@ -49,7 +50,7 @@ FROM r
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the watermark before it and how late it was."""
-    w = lateness.audit(readings_with_watermark(spark, data_dir), EVENT_MS)
+    w = lateness.audit(readings_with_watermark(spark, data_dir), _event_ms())
     return w.select("rec_id", "id", F.timestamp_seconds("ts").alias("event_time"),
                     F.timestamp_millis("wm_ms").alias("watermark"), "late", "late_ms")
 
@@ -65,7 +66,7 @@ FROM w
 
 def lateness_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late readings per arrival hour: counts, worst lateness, sensors."""
-    w = lateness.audit(readings_with_watermark(spark, data_dir), EVENT_MS)
+    w = lateness.audit(readings_with_watermark(spark, data_dir), _event_ms())
     return (w.groupBy(F.date_trunc("hour", "arrival").alias("hour"))
             .agg(F.count(F.lit(1)).alias("cnt"),
                  F.count(F.when(F.col("late"), 1)).alias("late_cnt"),
@@ -180,11 +181,11 @@ def interval_join_late_outputs(spark: SparkSession, data_dir: str, bound_s: int
     order = [F.col("arrival"), F.col("side"), F.col("rid")]
     from tideline.operators import scan
     ran = scan.running(merged, [], order, [
-        scan.Agg("_mr", "max", F.when(F.col("side") == 0, EVENT_MS), exclusive=True),
-        scan.Agg("_mp", "max", F.when(F.col("side") == 1, EVENT_MS), exclusive=True)],
+        scan.Agg("_mr", "max", F.when(F.col("side") == 0, _event_ms()), exclusive=True),
+        scan.Agg("_mp", "max", F.when(F.col("side") == 1, _event_ms()), exclusive=True)],
         chunker(F.unix_micros("arrival")))
     wr, wp = F.col("_mr") - DELAY_MS - 1, F.col("_mp") - DELAY_MS - 1
-    late = wr.isNotNull() & wp.isNotNull() & (EVENT_MS < F.least(wr, wp))
+    late = wr.isNotNull() & wp.isNotNull() & (_event_ms() < F.least(wr, wp))
     tagged = ran.withColumn("_late", late)
     ok = tagged.where(~F.col("_late"))
     lr = ok.where(F.col("side") == 0).select(F.col("rid").alias("rec_id"), "id",
