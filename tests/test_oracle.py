@@ -15,7 +15,7 @@ MODULES = [windows, running, basic, joins, lateness, state, io]
 def _cases():
     for mod in MODULES:
         for attr in dir(mod):
-            if not attr.endswith("_SQL"):
+            if not attr.endswith("_SQL") or attr.startswith("_"):
                 continue
             name = attr[: -len("_SQL")].lower()
             fn = getattr(mod, name, None)

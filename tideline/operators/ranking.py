@@ -105,4 +105,4 @@ def running_top_k(df: DataFrame, keys: list[str], order: list[Column], value: st
     joined = inner.join(carry, part, "left")
     merged = F.concat(F.coalesce(F.col("_carry"), F.array().cast("array<int>")), F.array(*ms))
     top = F.slice(F.sort_array(F.filter(merged, lambda x: x.isNotNull()), asc=False), 1, k)
-    return joined.select(*[c for c in df.columns], top.alias("top"))
+    return joined.select(*scan.data_columns(df), top.alias("top"))

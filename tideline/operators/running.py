@@ -51,7 +51,7 @@ def running_extreme_rows(df: DataFrame, keys: list[str], order: list[str], value
                                   *[F.col(f).alias(f) for f in fields]))
     out = scan.running(df, keys, ordc, [scan.Agg("_hi", "max", hi), scan.Agg("_lo", "min", lo)],
                        chunk)
-    return out.select(*df.columns,
+    return out.select(*scan.data_columns(df),
                       *[F.col("_hi")[f].alias(f"max_{f}") for f in fields],
                       *[F.col("_lo")[f].alias(f"min_{f}") for f in fields])
 
@@ -62,7 +62,7 @@ def running_avg(df: DataFrame, keys: list[str], order: list[Column], value: str,
     v = F.col(value).cast("bigint")
     r = scan.running(df, keys, order, [scan.Agg("_s", "sum", v), scan.Agg("_n", "count", v)],
                      chunk)
-    return r.select(*df.columns,
+    return r.select(*scan.data_columns(df),
                     F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n")).alias(out))
 
 
@@ -106,5 +106,5 @@ def changelog(df: DataFrame, keys: list[str], order: list[Column], value: str,
                   F.struct(F.lit(0).alias("seq"), F.lit("-U").alias("op"), F.col("_prev").alias("v")),
                   F.struct(F.lit(1).alias("seq"), F.lit("+U").alias("op"), F.col(out).alias("v")))))
     return (r.where(first | changed)
-            .select(*[c for c in df.columns], F.inline(change))
+            .select(*scan.data_columns(df), F.inline(change))
             .withColumnRenamed("v", out))

@@ -96,6 +96,31 @@ def chunk_column(position: Column, origin: int, width: int) -> Column:
     return F.floor((position - F.lit(origin)) / F.lit(width)).cast("bigint")
 
 
+def data_columns(df: DataFrame) -> list[str]:
+    """The columns of ``df`` without the chunk column."""
+    return [c for c in df.columns if c != CHUNK]
+
+
+def prepare(df: DataFrame, keys: list[str], chunk: Column, distinct: bool = False) -> DataFrame:
+    """Add the chunk column and hash-partition by (keys, chunk) once.
+
+    Later scans, chunk summaries and joins on (keys, chunk) reuse this
+    partitioning, so they add no shuffle. Rows with a null key are left
+    out, as a key-less row has no running value. With ``distinct`` exact duplicate
+    rows (redelivered copies) are dropped inside the same partitions: equal
+    rows have equal keys and chunks, so the de-duplication needs no shuffle
+    of its own either. Pass ``chunk=F.col(CHUNK)`` to the operators after.
+    """
+    base = df.withColumn(CHUNK, chunk)
+    # Rows without a key or chunk have no place in a per-key order; stating
+    # it here keeps both branches of a scan (rows and chunk summary) on
+    # identical inputs, so Spark reuses one shuffle for both.
+    for c in list(keys) + [CHUNK]:
+        base = base.where(F.col(c).isNotNull())
+    base = base.repartition(*keys, CHUNK)
+    return base.distinct() if distinct else base
+
+
 def running(df: DataFrame, keys: list[str], order: list[Column],
             aggs: list[Agg], chunk: Column | None = None,
             keep_chunk: bool = False) -> DataFrame:

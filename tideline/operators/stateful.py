@@ -29,7 +29,7 @@ def jump_alerts(df: DataFrame, keys: list[str], order: list[str], value: str,
     return (r.where(F.col(value).isNotNull())
             .withColumn("prev", prev.cast(df.schema[value].dataType))
             .where(F.abs(F.col(value).cast("bigint") - F.col("prev").cast("bigint")) > threshold)
-            .select(*df.columns, "prev"))
+            .select(*scan.data_columns(df), "prev"))
 
 
 def last_value_ttl(df: DataFrame, keys: list[str], order: list[str], clock: str,
@@ -62,7 +62,7 @@ def last_value_ttl(df: DataFrame, keys: list[str], order: list[str], clock: str,
                                         scan.Agg("_w", "max", write, exclusive=True)],
                      F.col(scan.CHUNK))
     alive = F.col("_w").isNotNull() & (F.col("_brk").isNull() | (F.col("_w")["p"] >= F.col("_brk")))
-    return r.select(*df.columns, F.when(alive, F.col("_w")["v"]).alias("stored"))
+    return r.select(*scan.data_columns(df), F.when(alive, F.col("_w")["v"]).alias("stored"))
 
 
 def event_time_timers(df: DataFrame, keys: list[str], ts: str, after_s: int = 5,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.text import java_split
+from tideline.functions.text import java_split, utf16_length
 
 
 def project(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -44,6 +44,18 @@ def tokenize(df: DataFrame, line: str, line_id: str, keep: list[str] | None = No
                      F.posexplode(java_split(F.col(line))).alias("pos", "word"))
 
 
+def word_rows(df: DataFrame, line: str, keep: list[str], outer: bool = False) -> DataFrame:
+    """Join each line to its ``(pos, word, length)`` rows, as a lateral join.
+
+    ``length`` counts UTF-16 code units. With ``outer`` a line with no words
+    keeps one row with nulls (the left lateral form); without it such a line
+    gives nothing. One narrow generate step: no shuffle, no join.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
+    return (df.select(*keep, explode(java_split(F.col(line))).alias("pos", "word"))
+            .withColumn("length", utf16_length(F.col("word"))))
+
+
 def split_by_predicates(df: DataFrame, outputs: dict[str, Column]) -> dict[str, DataFrame]:
     """One DataFrame per named output, each with its own predicate.
 

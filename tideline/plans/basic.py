@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline import tables
-from tideline.functions.text import utf16_length
 from tideline.operators import partitioning, tasks, transforms, udfs
 from tideline.plans.common import readings, readings_once
 from tideline.plans.running import WORDS_SQL
@@ -182,7 +181,7 @@ WORD_COUNT_SQL = f"WITH w AS ({WORDS_SQL}) SELECT word, count(*) AS count FROM w
 
 def grouped_sum(spark: SparkSession, data_dir: str, floor: int = 5) -> DataFrame:
     """Level total per sensor over readings above ``floor``."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "vc"])
     return (r.where(F.col("vc") > floor).groupBy("id")
             .agg(F.sum("vc").cast("bigint").alias("total")))
 
@@ -233,12 +232,15 @@ TABLE_UDF_SQL = f"WITH w AS ({WORDS_SQL}) SELECT line_id, pos, word, {_U16} AS l
 
 
 def lateral_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text line joined to its (word, length) rows; lines with none kept."""
-    fn = udfs.register_word_rows(spark)
-    view = "text_lines_for_lateral"
-    tables.load(spark, data_dir, "text_lines").createOrReplaceTempView(view)
-    return spark.sql(f"SELECT t.line_id, w.pos, w.word, w.length FROM {view} t "
-                     f"LEFT JOIN LATERAL {fn}(t.line) w ON true")
+    """Each text line joined to its (word, length) rows; lines with none kept.
+
+    Planned as an outer generate over the scan, so it needs no shuffle; the
+    same rows come from ``LEFT JOIN LATERAL word_rows(line) ON true``, which
+    Spark would decorrelate into a de-duplication and a join.
+    """
+    lines = tables.load(spark, data_dir, "text_lines")
+    out = transforms.word_rows(lines, "line", ["line_id"], outer=True)
+    return out.select("line_id", F.col("pos").cast("int").alias("pos"), "word", "length")
 
 
 LATERAL_JOIN_SQL = f"""

@@ -18,12 +18,25 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load(spark, data_dir, "readings")
 
 
-def readings_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.load_once(spark, data_dir, "readings")
+def readings_once(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+    return tables.load_once(spark, data_dir, "readings", cols)
 
 
-def pulses_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.load_once(spark, data_dir, "pulses")
+def pulses_once(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+    return tables.load_once(spark, data_dir, "pulses", cols)
+
+
+def readings_by_chunk(spark: SparkSession, data_dir: str, cols: list[str],
+                      keys: list[str], chunk_on: str = "arrival") -> DataFrame:
+    """Distinct readings (``cols``) partitioned once by (keys, chunk).
+
+    The raw rows are chunked (on arrival time, or on another numeric order
+    column), shuffled by (keys, chunk) and de-duplicated in place; the scans
+    that follow reuse that partitioning.
+    """
+    raw = readings(spark, data_dir)
+    chunk = arrival_chunk(raw) if chunk_on == "arrival" else scan.numeric_chunks(raw, chunk_on)
+    return scan.prepare(raw.select(*cols), keys, chunk, distinct=True)
 
 
 def arrival_order() -> list[Column]:

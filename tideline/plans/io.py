@@ -113,7 +113,7 @@ def generated_table_insert(spark: SparkSession, data_dir: str, seed: int = 42) -
 
 def insert_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor level totals written into a declared table."""
-    totals = (readings_once(spark, data_dir).groupBy("id")
+    totals = (readings_once(spark, data_dir, ["rec_id", "id", "vc"]).groupBy("id")
               .agg(F.sum("vc").cast("bigint").alias("total")))
     location = work_path(spark, "sensor-totals")
     table_sink.declare(spark, "sensor_totals", "id STRING, total BIGINT", location)
@@ -129,7 +129,7 @@ SELECT id, CAST(sum(vc) AS BIGINT) AS total FROM ({READINGS_ONCE_SQL}) GROUP BY
 def latest_reading_upsert(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
     """Keep each sensor's latest reading, upserting successive arrival slices,
     the last one applied twice as after a restart."""
-    r = readings_once(spark, data_dir).select("id", "rec_id", "ts", "vc", "arrival")
+    r = readings_once(spark, data_dir, ["id", "rec_id", "ts", "vc", "arrival"]).select("id", "rec_id", "ts", "vc", "arrival")
     bounds = r.agg(F.min("arrival").alias("lo"), F.max("arrival").alias("hi")).first()
     root = work_path(spark, "latest-readings")
     if bounds["lo"] is None:

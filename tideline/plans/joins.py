@@ -13,7 +13,7 @@ from tideline.plans.common import (PULSES_ONCE_SQL, READINGS_ONCE_SQL,
 
 def history_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (pulse, calibration) pair of the same sensor."""
-    p = pulses_once(spark, data_dir).select("id", "pulse_id", F.col("n").alias("pulse_n"))
+    p = pulses_once(spark, data_dir, ["id", "pulse_id", "n"]).select("id", "pulse_id", F.col("n").alias("pulse_n"))
     c = tables.load(spark, data_dir, "calibrations").select("id", "cal_id", "offset_mm")
     return joins.equi_join(p, c, ["id"]).select("id", "pulse_id", "cal_id", "pulse_n", "offset_mm")
 
@@ -27,8 +27,8 @@ FROM p JOIN calibrations c ON p.id = c.id
 
 def window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and pulses of a sensor in the same 10 s event-time window."""
-    r = readings_once(spark, data_dir).select("id", "rec_id", F.col("ts").alias("reading_ts"))
-    p = pulses_once(spark, data_dir).select("id", "pulse_id", F.col("ts").alias("pulse_ts"))
+    r = readings_once(spark, data_dir, ["id", "rec_id", "ts"]).select("id", "rec_id", F.col("ts").alias("reading_ts"))
+    p = pulses_once(spark, data_dir, ["id", "pulse_id", "ts"]).select("id", "pulse_id", F.col("ts").alias("pulse_ts"))
     j = joins.window_join(r, p, ["id"], "reading_ts", "pulse_ts", size_s=10)
     return j.select("id", F.timestamp_seconds("window_start_s").alias("window_start"),
                     "rec_id", "pulse_id", "reading_ts", "pulse_ts")
@@ -45,8 +45,8 @@ FROM r JOIN p ON r.id = p.id
 
 def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings paired with pulses of the sensor within 2 s either side."""
-    r = readings_once(spark, data_dir).select("id", "rec_id", F.col("ts").alias("reading_ts"))
-    p = pulses_once(spark, data_dir).select("id", "pulse_id", F.col("ts").alias("pulse_ts"))
+    r = readings_once(spark, data_dir, ["id", "rec_id", "ts"]).select("id", "rec_id", F.col("ts").alias("reading_ts"))
+    p = pulses_once(spark, data_dir, ["id", "pulse_id", "ts"]).select("id", "pulse_id", F.col("ts").alias("pulse_ts"))
     j = joins.interval_join(r, p, ["id"], "reading_ts", "pulse_ts", -2, 2)
     return j.select("rec_id", "pulse_id", "id", "reading_ts", "pulse_ts")
 
@@ -61,7 +61,7 @@ FROM r JOIN p ON r.id = p.id AND p.ts BETWEEN r.ts - 2 AND r.ts + 2
 def calibrated_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the sensor's latest calibration at or before it."""
     raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir).select("rec_id", "id", "ts", "vc")
+    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc"]).select("rec_id", "id", "ts", "vc")
     c = tables.load(spark, data_dir, "calibrations")
     chunker = joins.time_chunker(raw, F.col("ts"))
     j = joins.asof_latest(r, c, ["id"], F.col("ts"), F.col("ts"), F.col("rec_id"),
@@ -87,7 +87,7 @@ def threshold_in_force(spark: SparkSession, data_dir: str,
                        extra: tuple[str, ...] = ()) -> DataFrame:
     """Readings (once each) with the threshold in force at their arrival."""
     raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir).select("rec_id", "id", "vc", "arrival", *extra)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "vc", "arrival", *extra]).select("rec_id", "id", "vc", "arrival", *extra)
     th = tables.load(spark, data_dir, "thresholds")
     chunker = joins.time_chunker(raw, F.unix_micros("arrival"))
     j = joins.asof_latest(r, th, [], F.unix_micros("arrival"), F.unix_micros("arrival"),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.timecols import seconds_floor
-from tideline.operators import joins, lateness
+from tideline.operators import joins, lateness, scan
 from tideline.operators.ranking import rank_counts
 from tideline.plans.common import (PULSES_ONCE_SQL, READINGS_ONCE_SQL,
-                                   arrival_chunk, arrival_order, pulses_once,
-                                   readings, readings_once)
+                                   arrival_order, pulses_once, readings,
+                                   readings_by_chunk, readings_once)
 
 DELAY_MS = 3000
 def _event_ms():
@@ -20,18 +20,16 @@ def _event_ms():
 def readings_with_watermark(spark: SparkSession, data_dir: str,
                             cols: tuple[str, ...] = ("rec_id", "id", "ts", "vc", "arrival")) -> DataFrame:
     """Readings (once each) with ``wm_ms``, the watermark before each row."""
-    raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir).select(*cols)
+    r = readings_by_chunk(spark, data_dir, list(cols), [])
     return lateness.with_watermark_before(r, arrival_order(), _event_ms(), DELAY_MS,
-                                          chunk=arrival_chunk(raw))
+                                          chunk=F.col(scan.CHUNK)).drop(scan.CHUNK)
 
 
 def event_time(spark: SparkSession, data_dir: str, delay_s: int = 3) -> DataFrame:
     """Event time of each reading and the watermark after it."""
-    raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir).select("rec_id", "ts", "arrival")
+    r = readings_by_chunk(spark, data_dir, ["rec_id", "ts", "arrival"], [])
     w = lateness.with_watermark_after(r, arrival_order(), _event_ms(), delay_s * 1000,
-                                      chunk=arrival_chunk(raw))
+                                      chunk=F.col(scan.CHUNK))
     return w.select("rec_id", F.timestamp_seconds("ts").alias("event_time"),
                     F.timestamp_millis("wm_ms").alias("watermark"))
 
@@ -172,14 +170,13 @@ def interval_join_late_outputs(spark: SparkSession, data_dir: str, bound_s: int
     is the running maximum of its own event times before the row.
     """
     raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir).select(F.lit(0).alias("side"), F.col("rec_id").alias("rid"),
+    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "arrival"]).select(F.lit(0).alias("side"), F.col("rec_id").alias("rid"),
                                               "id", "ts", "arrival")
-    p = pulses_once(spark, data_dir).select(F.lit(1).alias("side"), F.col("pulse_id").alias("rid"),
+    p = pulses_once(spark, data_dir, ["pulse_id", "id", "ts", "arrival"]).select(F.lit(1).alias("side"), F.col("pulse_id").alias("rid"),
                                             "id", "ts", "arrival")
     merged = r.unionByName(p)
     chunker = joins.time_chunker(raw, F.unix_micros("arrival"))
     order = [F.col("arrival"), F.col("side"), F.col("rid")]
-    from tideline.operators import scan
     ran = scan.running(merged, [], order, [
         scan.Agg("_mr", "max", F.when(F.col("side") == 0, _event_ms()), exclusive=True),
         scan.Agg("_mp", "max", F.when(F.col("side") == 1, _event_ms()), exclusive=True)],

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tideline import tables
 from tideline.operators import running as run
 from tideline.operators import scan, transforms
-from tideline.plans.common import (arrival_chunk, arrival_order, readings,
-                                   readings_once)
+from tideline.plans.common import arrival_order, readings_by_chunk
 
 
-def _inputs(spark: SparkSession, data_dir: str, cols: list[str]):
-    raw = readings(spark, data_dir)
-    return readings_once(spark, data_dir).select(*cols), arrival_chunk(raw)
+def _inputs(spark: SparkSession, data_dir: str, cols: list[str], keys: tuple[str, ...] = ("id",)):
+    base = readings_by_chunk(spark, data_dir, cols, list(keys))
+    return base, F.col(scan.CHUNK)
 
 
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ SELECT rec_id, id, vc, count(*) OVER (PARTITION BY id, vc ORDER BY arrival, rec_
 
 def running_shard_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records counted per source shard in arrival order."""
-    r, chunk = _inputs(spark, data_dir, ["rec_id", "shard", "arrival"])
+    r, chunk = _inputs(spark, data_dir, ["rec_id", "shard", "arrival"], keys=("shard",))
     return run.running_count(r, ["shard"], arrival_order(), "n", chunk=chunk).select(
         "rec_id", "shard", "n")
 

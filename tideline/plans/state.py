@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators import stateful
-from tideline.plans.common import (READINGS_ONCE_SQL, arrival_chunk, readings,
-                                   readings_once)
+from tideline.operators import scan, stateful
+from tideline.plans.common import READINGS_ONCE_SQL, readings_by_chunk, readings_once
 from tideline.plans.joins import DYNAMIC_THRESHOLD_SQL, threshold_in_force
 
 ORDER = ["arrival", "rec_id"]
 
 
 def jump_alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir).select("rec_id", "id", "ts", "vc", "arrival")
-    return stateful.jump_alerts(r, ["id"], ORDER, "vc", threshold=10, chunk=arrival_chunk(raw))
+    r = readings_by_chunk(spark, data_dir, ["rec_id", "id", "ts", "vc", "arrival"], ["id"])
+    return stateful.jump_alerts(r, ["id"], ORDER, "vc", threshold=10, chunk=F.col(scan.CHUNK))
 
 
 def jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,16 +32,15 @@ WHERE abs(CAST(vc AS BIGINT) - coalesce(p, 0)) > 10
 
 def last_value_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the sensor's stored level (expiring 5 s after last use)."""
-    raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir).select("rec_id", "id", "vc", "arrival")
+    r = readings_by_chunk(spark, data_dir, ["rec_id", "id", "vc", "arrival"], ["id"])
     out = stateful.last_value_ttl(r, ["id"], ORDER, "arrival", "vc", ttl_s=5.0,
-                                  store_above=10, chunk=arrival_chunk(raw))
+                                  store_above=10, chunk=F.col(scan.CHUNK))
     return out.select("rec_id", "id", "stored")
 
 
 def event_time_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor timers 5 s after each reading, fired by the final watermark."""
-    r = readings_once(spark, data_dir).select("id", "ts")
+    r = readings_once(spark, data_dir, ["rec_id", "id", "ts"])
     return stateful.event_time_timers(r, ["id"], "ts", after_s=5, delay_ms=3000)
 
 
@@ -56,7 +53,7 @@ WHERE (ts + 5) * 1000 <= fw
 
 def processing_time_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor timers 5 s of arrival clock after each reading."""
-    r = readings_once(spark, data_dir).select("id", "arrival")
+    r = readings_once(spark, data_dir, ["rec_id", "id", "arrival"])
     return stateful.processing_time_timers(r, ["id"], "arrival", after_s=5)
 
 
@@ -69,7 +66,7 @@ WHERE (epoch_us(arrival) // 1000 + 5000) * 1000 <= epoch_us(now)
 
 def daily_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and UTC day: counts, level statistics, jump and threshold alerts."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc"])
     day = F.to_date(F.timestamp_seconds("ts"))
     stats = (r.groupBy("id", day.alias("day"))
              .agg(F.count(F.lit(1)).alias("cnt"), F.min("vc").alias("min_vc"),

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import ranking, scan, windows
-from tideline.plans.common import (arrival_chunk, arrival_order, readings,
-                                   readings_once)
+from tideline.plans.common import arrival_order, readings_by_chunk, readings_once
 
 
 def window_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two most frequent levels per 10 s window sliding every 5 s."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "ts", "vc"])
     return ranking.window_top_n(r, "ts", "vc", size_s=10, slide_s=5, n=2)
 
 
@@ -32,7 +31,7 @@ FROM k WHERE rk <= 2
 
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and level total per sensor and 10 s event-time window."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc"])
     return windows.tumbling_counts(r, ["id"], "ts", "vc", size_s=10)
 
 
@@ -48,7 +47,7 @@ FROM w GROUP BY id, s
 
 def processing_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and level total per sensor and 10 s window of arrival time."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "vc", "arrival"])
     return windows.arrival_counts(r, ["id"], "arrival", "vc", size_s=10)
 
 
@@ -63,7 +62,7 @@ FROM w GROUP BY id, s
 
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and level total per sensor, 10 s windows starting every 5 s."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc"])
     return windows.sliding_counts(r, ["id"], "ts", "vc", size_s=10, slide_s=5)
 
 
@@ -80,7 +79,7 @@ FROM w GROUP BY id, s
 
 def window_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct sensors and level total per 10 s window, all sensors."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc"])
     return windows.window_all_counts(r, "id", "ts", "vc", size_s=10)
 
 
@@ -96,7 +95,7 @@ FROM w GROUP BY s
 
 def window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 10 s arrival window: last ts and summed level."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc", "arrival"])
     return windows.window_fold(r, ["id"], "arrival", ["arrival", "rec_id"], "ts", "vc")
 
 
@@ -111,7 +110,7 @@ FROM w GROUP BY id, s
 
 def window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 10 s arrival window: the level sum as text."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "vc", "arrival"])
     return windows.window_sum_text(r, ["id"], "arrival", "vc")
 
 
@@ -126,7 +125,7 @@ FROM w GROUP BY id, s
 
 def window_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 10 s arrival window: bounds, count and ordered rows."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc", "arrival"])
     return windows.window_rows(r, ["id"], "arrival", ["arrival", "rec_id"],
                                ["rec_id", "ts", "vc"])
 
@@ -143,7 +142,7 @@ FROM w GROUP BY id, s
 
 def window_aggregate_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level sum per sensor and arrival window with formatted bounds and count."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "vc", "arrival"])
     return windows.window_labeled_sum(r, ["id"], "arrival", "vc")
 
 
@@ -159,10 +158,8 @@ FROM w GROUP BY id, s
 
 def session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor sessions closed by 5 s without a reading."""
-    raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir)
-    chunk = scan.numeric_chunks(raw, "ts")
-    return windows.sessions(r, ["id"], "ts", F.lit(5), "rec_id", chunk=chunk)
+    r = readings_by_chunk(spark, data_dir, ["rec_id", "id", "ts"], ["id"], chunk_on="ts")
+    return windows.sessions(r, ["id"], "ts", F.lit(5), "rec_id", chunk=F.col(scan.CHUNK))
 
 
 SESSION_WINDOW_SQL = """
@@ -179,10 +176,8 @@ FROM f GROUP BY id, sn
 
 def dynamic_session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor sessions where each reading's level is its gap in seconds."""
-    raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir)
-    chunk = scan.numeric_chunks(raw, "ts")
-    return windows.sessions(r, ["id"], "ts", F.col("vc"), "rec_id", chunk=chunk)
+    r = readings_by_chunk(spark, data_dir, ["rec_id", "id", "ts", "vc"], ["id"], chunk_on="ts")
+    return windows.sessions(r, ["id"], "ts", F.col("vc"), "rec_id", chunk=F.col(scan.CHUNK))
 
 
 DYNAMIC_SESSION_WINDOW_SQL = """
@@ -198,10 +193,9 @@ FROM f GROUP BY id, sn
 
 
 def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir)
+    r = readings_by_chunk(spark, data_dir, ["rec_id", "id", "vc", "arrival"], ["id"])
     return scan.running(r, ["id"], arrival_order(),
-                        [scan.Agg("k", "count", F.lit(1))], chunk=arrival_chunk(raw))
+                        [scan.Agg("k", "count", F.lit(1))], chunk=F.col(scan.CHUNK))
 
 
 def count_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +236,7 @@ FROM w WHERE k % 2 = 0
 
 def top_k_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's two largest levels with their rank."""
-    r = readings_once(spark, data_dir)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "vc"])
     return ranking.top_k_rows(r, ["id"], "vc", k=2)
 
 
@@ -255,10 +249,8 @@ SELECT id, CAST(rk AS INTEGER) AS rank, vc FROM k WHERE rk <= 2
 
 def running_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its sensor's three highest levels so far."""
-    raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir).select("rec_id", "id", "vc", "arrival")
-    out = ranking.running_top_k(r, ["id"], arrival_order(), "vc", k=3,
-                                chunk=arrival_chunk(raw))
+    r = readings_by_chunk(spark, data_dir, ["rec_id", "id", "vc", "arrival"], ["id"])
+    out = ranking.running_top_k(r, ["id"], arrival_order(), "vc", k=3, chunk=F.col(scan.CHUNK))
     return out.select("rec_id", "id", "top")
 
 

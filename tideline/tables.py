@@ -102,13 +102,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def load_once(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_once(spark: SparkSession, data_dir: str, name: str,
+              cols: list[str] | None = None) -> DataFrame:
     """Read a table keeping one row per delivered record.
 
-    Redelivered copies are exact repeats, so any one copy stands for the
-    record. This is a hash aggregate on the record key: one shuffle, partial
-    de-duplication before it.
+    Redelivered copies are exact repeats, so distinct rows over any columns
+    that include the record key are one row per record. ``cols`` picks the
+    columns first, so only they are read and shuffled; the de-duplication is
+    a hash aggregate with partial de-duplication before the shuffle.
     """
     df = load(spark, data_dir, name)
     keys = RECORD_KEYS.get(name)
-    return df.dropDuplicates(keys) if keys else df
+    if cols:
+        missing = [k for k in keys or [] if k not in cols]
+        df = df.select(*cols, *missing)
+    return df.distinct() if keys else df
