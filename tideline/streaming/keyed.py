@@ -7,8 +7,9 @@ the processor with the key's rows of each micro-batch as Arrow batches, so
 no key is held in memory beyond one micro-batch.
 
 ``LevelTimers`` is an example processor: per sensor it counts readings in
-(arrival, record id) order and registers an event-time timer 5 s after each
-reading; a timer emits a row when the watermark passes it.
+(arrival, record id) order and keeps an event-time inactivity timer 5 s
+after the sensor's latest reading; a timer emits a row when the watermark
+passes it.
 """
 
 from __future__ import annotations
@@ -30,29 +31,43 @@ KEYED_OUTPUT = T.StructType([
 
 
 class LevelTimers(StatefulProcessor):
-    """Count per sensor and fire a timer 5 s (event time) after each reading."""
+    """Count readings per sensor and keep an inactivity timer per sensor.
+
+    Each reading row carries the sensor's count so far, in (arrival, record
+    id) order. The sensor's timer stands 5 s of event time after its latest
+    reading; it is moved (one delete and one register) only when that
+    deadline advances, and emits a ``timer`` row once the watermark passes
+    it. Rows of a micro-batch are handled as one pandas frame per sensor.
+    """
 
     after_ms = 5000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.count = handle.getValueState("count", T.StructType([T.StructField("n", T.LongType())]))
+        self.state = handle.getValueState("state", T.StructType([
+            T.StructField("n", T.LongType()), T.StructField("due", T.LongType())]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        n = self.count.get()[0] if self.count.exists() else 0
+        n, due = self.state.get() if self.state.exists() else (0, None)
         batch = pd.concat(list(rows), ignore_index=True).sort_values(["arrival", "rec_id"])
-        out = []
-        for rec_id, ts in zip(batch["rec_id"], batch["ts"]):
-            n += 1
-            out.append((key[0], "reading", int(rec_id), int(ts), n, None))
-            self.handle.registerTimer(int(ts) * 1000 + self.after_ms)
-        self.count.update((n,))
-        yield pd.DataFrame(out, columns=[f.name for f in KEYED_OUTPUT])
+        counts = n + pd.RangeIndex(1, len(batch) + 1)
+        latest_due = int(batch["ts"].max()) * 1000 + self.after_ms
+        if due is None or latest_due > due:
+            if due is not None:
+                self.handle.deleteTimer(due)
+            self.handle.registerTimer(latest_due)
+            due = latest_due
+        self.state.update((int(n + len(batch)), due))
+        yield pd.DataFrame({
+            "id": key[0], "kind": "reading", "rec_id": batch["rec_id"].to_numpy(),
+            "ts": batch["ts"].to_numpy(), "n": counts.to_numpy(), "fire_time": pd.NaT})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        due = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms")
-        yield pd.DataFrame([(key[0], "timer", None, None, None, due)],
-                           columns=[f.name for f in KEYED_OUTPUT])
+        fired = expiredTimerInfo.getExpiryTimeInMs()
+        n = self.state.get()[0] if self.state.exists() else 0
+        self.state.update((n, None))
+        yield pd.DataFrame({"id": [key[0]], "kind": ["timer"], "rec_id": [None], "ts": [None],
+                            "n": [n], "fire_time": [pd.Timestamp(fired, unit="ms")]})
 
     def close(self) -> None:
         pass
