@@ -57,7 +57,7 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
 def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
                 left_time: Column, right_time: Column, left_tiebreak: Column,
                 right_tiebreak: Column, payload: dict[str, Column],
-                chunk_of: callable | None = None) -> DataFrame:
+                chunk_of: callable | None = None, distinct: bool = False) -> DataFrame:
     """Attach to each left row the latest right row at or before its time.
 
     "Latest" is the greatest (time, right_tiebreak). Both inputs are merged
@@ -67,7 +67,9 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
     a busy key nor a large right side lands in one task, and nothing is
     broadcast. ``payload`` maps output names to right-side columns; they are
     null when no right row qualifies. ``chunk_of`` maps the merged time
-    column to a chunk column.
+    column to a chunk column. With ``distinct``, exact duplicate rows
+    (redelivered copies) are dropped inside the scan's partitioning, so the
+    inputs need no de-duplication shuffle of their own.
     """
     lcols = left.columns
     l = left.select(*[F.col(k) for k in keys],
@@ -84,7 +86,10 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
     l = l.drop("_dummy").withColumn("_right", F.lit(None).cast(r.schema["_right"].dataType))
     r = r.withColumn("_left", F.lit(None).cast(l.schema["_left"].dataType))
     merged = l.unionByName(r)
-    chunk = chunk_of(F.col("_t")) if chunk_of else None
+    chunk = chunk_of(F.col("_t")) if chunk_of else F.lit(0).cast("bigint")
+    if distinct:
+        merged = scan.prepare(merged, keys, chunk, distinct=True)
+        chunk = F.col(scan.CHUNK)
     ran = scan.running(merged, keys, [F.col("_t"), F.col("_side"), F.col("_tb")],
                        [scan.Agg("_latest", "max", F.col("_right"))], chunk)
     out = ran.where(F.col("_side") == 1)
