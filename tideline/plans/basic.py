@@ -263,8 +263,10 @@ SQL_OVER_STREAM_SQL = "SELECT rec_id, id, ts, vc FROM readings WHERE ts > 177301
 
 
 def dedupe_redelivered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct record id."""
-    return readings_once(spark, data_dir)
+    """One row per distinct record id, written as a readings table and read back."""
+    out = work_path(spark, "readings-once")
+    readings_once(spark, data_dir).write.parquet(out)
+    return spark.read.schema(tables.READINGS).parquet(out)
 
 
 DEDUPE_REDELIVERED_READINGS_SQL = "SELECT DISTINCT rec_id, shard, id, ts, vc, arrival FROM readings"

@@ -88,3 +88,20 @@ def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:
 def write_hourly_parquet(df: DataFrame, path: str, clock: str) -> None:
     """Write all columns as Parquet under ``bucket=yyyy-MM-dd HH`` directories."""
     write_partitioned(df.withColumn("bucket", hour_bucket(F.col(clock))), path, "bucket")
+
+
+def hourly_text_stream(stream: DataFrame, path: str, checkpoint: str, clock: str, line: Column,
+                       roll_seconds: int = 60, roll_bytes: int = ROLL_BYTES,
+                       max_line_bytes: int = 64):
+    """Streaming form of the hourly text export.
+
+    Each trigger (every ``roll_seconds``) closes its files, and files also
+    roll by record count; the file sink lists a file in its commit log only
+    once its batch has committed, so readers through the sink's log never
+    see unfinished files. Directories are ``_bucket=yyyy-MM-dd HH``.
+    """
+    rows = stream.select(hour_bucket(F.col(clock)).alias("_bucket"), line.alias("value"))
+    return (rows.writeStream.format("text").partitionBy("_bucket")
+            .option("path", path).option("checkpointLocation", checkpoint)
+            .option("maxRecordsPerFile", max(1, roll_bytes // max_line_bytes))
+            .trigger(processingTime=f"{roll_seconds} seconds").start())

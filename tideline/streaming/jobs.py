@@ -189,3 +189,39 @@ def session_counts(readings: DataFrame, root: str, gap: str = "5 seconds",
 
 def session_result(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SESSIONS).parquet(f"{root}/output")
+
+
+# Updating totals into a keyed table ---------------------------------------
+
+TOTALS = T.StructType([T.StructField("id", T.StringType()), T.StructField("total", T.LongType())])
+
+
+def totals_to_table(readings: DataFrame, root: str) -> None:
+    """Per-sensor level totals as a changelog applied to a keyed table.
+
+    The running totals live in the aggregation state; each micro-batch's
+    changed rows are merged into the table under ``root/table`` as a new
+    version (a re-run batch writes the same version again), so the table's
+    final state is the totals over all input.
+    """
+    from tideline.sinks import tables as table_sink
+
+    distinct = readings.dropDuplicates(["rec_id"])
+    totals = distinct.groupBy("id").agg(F.sum("vc").cast("bigint").alias("total"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        table_sink.upsert_latest(changes, f"{root}/table", ["id"], ["_batch"], batch_id)
+
+    run_available(totals.writeStream.outputMode("update").foreachBatch(apply)
+                  .option("checkpointLocation", f"{root}/checkpoint"))
+
+
+def totals_result(spark: SparkSession, root: str) -> DataFrame:
+    from tideline.sinks import tables as table_sink
+
+    schema = T.StructType(list(TOTALS.fields) + [T.StructField("_batch", T.LongType())])
+    latest = table_sink.read_latest(spark, f"{root}/table", schema)
+    if latest is None:
+        return spark.createDataFrame([], TOTALS)
+    return latest.select("id", "total")
