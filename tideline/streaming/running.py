@@ -43,7 +43,9 @@ class RunningCountJob:
         ran = scan.running(batch, self.keys, [F.col(c) for c in self.order],
                            [scan.Agg("_in", "count", F.lit(1))], chunk)
         if carry is not None:
-            ran = ran.join(F.broadcast(carry), self.keys, "left")
+            # One row per key: adaptive execution broadcasts it when its
+            # measured size is small and shuffles it otherwise.
+            ran = ran.join(carry, self.keys, "left")
         else:
             ran = ran.withColumn("_total", F.lit(None).cast("bigint"))
         rows = ran.select(*self.keep, (F.coalesce("_total", F.lit(0)) + F.col("_in")).alias(self.out))
