@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +57,8 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
 def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
                 left_time: Column, right_time: Column, left_tiebreak: Column,
                 right_tiebreak: Column, payload: dict[str, Column],
-                chunk_of: callable | None = None, distinct: bool = False) -> DataFrame:
+                chunk_of: Callable[[Column], Column] | None = None,
+                distinct: bool = False) -> DataFrame:
     """Attach to each left row the latest right row at or before its time.
 
     "Latest" is the greatest (time, right_tiebreak). Both inputs are merged
@@ -75,15 +76,14 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
     l = left.select(*[F.col(k) for k in keys],
                     left_time.alias("_t"), F.lit(1).alias("_side"),
                     left_tiebreak.cast("bigint").alias("_tb"),
-                    F.struct(*[F.col(c) for c in lcols]).alias("_left"),
-                    F.lit(None).cast("struct<t:bigint>").alias("_dummy"))
+                    F.struct(*[F.col(c) for c in lcols]).alias("_left"))
     pay = F.struct(right_time.alias("t"), right_tiebreak.cast("bigint").alias("tb"),
                    *[c.alias(name) for name, c in payload.items()])
     r = right.select(*[F.col(k) for k in keys],
                      right_time.alias("_t"), F.lit(0).alias("_side"),
                      right_tiebreak.cast("bigint").alias("_tb"),
                      pay.alias("_right"))
-    l = l.drop("_dummy").withColumn("_right", F.lit(None).cast(r.schema["_right"].dataType))
+    l = l.withColumn("_right", F.lit(None).cast(r.schema["_right"].dataType))
     r = r.withColumn("_left", F.lit(None).cast(l.schema["_left"].dataType))
     merged = l.unionByName(r)
     chunk = chunk_of(F.col("_t")) if chunk_of else F.lit(0).cast("bigint")
@@ -97,11 +97,8 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
                       *[F.col("_latest")[name].alias(name) for name in payload])
 
 
-def time_chunker(df: DataFrame, time_col: Column, target_rows: int = 2_000_000):
+def time_chunker(df: DataFrame, time_col: Column,
+                 target_rows: int = 2_000_000) -> Callable[[Column], Column]:
     """A ``chunk_of`` function for :func:`asof_latest`, sized from ``df``."""
     origin, width = scan.chunk_width(df, time_col, target_rows)
     return lambda c: scan.chunk_column(c, origin, width)
-
-
-def bins_for(lower_s: int, upper_s: int) -> int:
-    return max(1, math.ceil(upper_s - lower_s))
