@@ -126,3 +126,33 @@ def test_generated_table_laws(spark, small_dir):
     assert a.select("vc").distinct().count() == 100
     assert a.agg(F.min("ts"), F.max("ts"), F.count_distinct("ts")).first() == (1, n, n)
     assert os.path.basename(small_dir)
+
+
+def test_running_aggregates_stream_equals_table(spark, small_dir):
+    from tideline.operators import scan
+    from tideline.plans.running import running_min_max, running_sum
+    from tideline.streaming import running as stream_running
+
+    root = work_path(spark, "test-running")
+    raw = tables.load(spark, small_dir, "readings")
+    cuts = cut_points(raw, F.col("arrival"), 3)
+    job = stream_running.RunningJob(root, ["id"], ["arrival", "rec_id"], [
+        scan.Agg("sum_vc", "sum", F.col("vc").cast("bigint")),
+        scan.Agg("min_vc", "min", F.col("vc")), scan.Agg("max_vc", "max", F.col("vc"))],
+        ["rec_id", "id"])
+
+    def run():
+        stream = spark.readStream.schema(tables.READINGS).option("maxFilesPerTrigger", 1) \
+            .parquet(f"{root}/source/*/*.parquet")
+        stream_running.run(stream, job, ["rec_id"])
+
+    write_slices(raw, F.col("arrival"), f"{root}/source", cuts, [0])
+    run()
+    write_slices(raw, F.col("arrival"), f"{root}/source", cuts, [1, 2])
+    run()
+    schema = "rec_id bigint, id string, sum_vc bigint, min_vc int, max_vc int"
+    got = job.read_output(spark, spark.createDataFrame([], schema).schema)
+    sums = running_sum(spark, small_dir)
+    mm = running_min_max(spark, small_dir).select("rec_id", "min_vc", "max_vc")
+    want = sums.join(mm, "rec_id").select("rec_id", "id", "sum_vc", "min_vc", "max_vc")
+    assert multiset(got) == multiset(want)

@@ -37,7 +37,7 @@ class Agg:
     exclusive: bool = False
 
 
-def _agg_fn(kind: str, e: Column) -> Column:
+def agg_fn(kind: str, e: Column) -> Column:
     if kind == "sum":
         return F.sum(e)
     if kind == "count":
@@ -54,7 +54,7 @@ def _merge_fn(kind: str, e: Column) -> Column:
             "first": F.first}[kind](e)
 
 
-def _combine(kind: str, carry: Column, within: Column) -> Column:
+def combine(kind: str, carry: Column, within: Column) -> Column:
     if kind == "sum":
         return F.when(carry.isNull() & within.isNull(), F.lit(None)).otherwise(
             F.coalesce(carry, F.lit(0)) + F.coalesce(within, F.lit(0)))
@@ -148,8 +148,8 @@ def running(df: DataFrame, keys: list[str], order: list[Column],
             within_cols.append(F.first(a.expr).over(frame).alias("_in_" + a.name))
             total_cols.append(F.min_by(a.expr, F.struct(*order)).alias("_tot_" + a.name))
         else:
-            within_cols.append(_agg_fn(a.kind, a.expr).over(frame).alias("_in_" + a.name))
-            total_cols.append(_agg_fn(a.kind, a.expr).alias("_tot_" + a.name))
+            within_cols.append(agg_fn(a.kind, a.expr).over(frame).alias("_in_" + a.name))
+            total_cols.append(agg_fn(a.kind, a.expr).alias("_tot_" + a.name))
 
     within = base.select("*", *within_cols)
     totals = base.groupBy(*part).agg(*total_cols)
@@ -162,7 +162,7 @@ def running(df: DataFrame, keys: list[str], order: list[Column],
     joined = within.join(carry, part, "inner")
     out = joined.select(
         *[F.col(c) for c in base.columns if keep_chunk or c != CHUNK],
-        *[_combine(a.kind, F.col("_carry_" + a.name), F.col("_in_" + a.name)).alias(a.name)
+        *[combine(a.kind, F.col("_carry_" + a.name), F.col("_in_" + a.name)).alias(a.name)
           for a in aggs])
     return out
 

@@ -1,11 +1,11 @@
-"""Running counts and sums on a stream, one output row per input row.
-
-Per key, the total so far is carried across micro-batches as a small state
-table kept by batch id (one row per key). Inside a batch, rows are ordered
-by the given order and the running value is a chunked prefix scan plus the
-carry, so a restarted batch recomputes exactly the same rows. Batches must
-arrive in order (each after the previous one), as an ordered feed delivers
-them.
+"""Running aggregates on a stream, one output row per input row.
+
+Per key, the aggregate over all earlier micro-batches is carried as a small
+state table kept by batch id (one row per key). Inside a batch, rows are
+ordered by the given order and each running value is a chunked prefix scan
+combined with the carry, so a restarted batch recomputes exactly the same
+rows. Batches must arrive in order (each after the previous one), as an
+ordered feed delivers them.
 """
 
 from __future__ import annotations
@@ -17,16 +17,23 @@ from pyspark.sql import types as T
 from tideline.operators import scan
 from tideline.streaming import batches as B
 
+_MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
-class RunningCountJob:
-    """``foreachBatch`` handler: per-key running count ``out`` per row."""
 
-    def __init__(self, root: str, keys: list[str], order: list[str], keep: list[str],
-                 out: str = "n", key_types: dict[str, T.DataType] | None = None):
-        self.root, self.keys, self.order, self.keep, self.out = root.rstrip("/"), keys, order, keep, out
-        self.state_schema = T.StructType(
-            [T.StructField(k, (key_types or {}).get(k, T.StringType())) for k in keys]
-            + [T.StructField("_total", T.LongType())])
+class RunningJob:
+    """``foreachBatch`` handler for running aggregates per key.
+
+    ``aggs`` are inclusive ``scan.Agg`` of kind sum, count, min or max;
+    ``keep`` are the input columns written next to the running values.
+    """
+
+    def __init__(self, root: str, keys: list[str], order: list[str], aggs: list[scan.Agg],
+                 keep: list[str]):
+        for a in aggs:
+            if a.kind not in _MERGE or a.exclusive:
+                raise ValueError(f"unsupported running aggregate on a stream: {a}")
+        self.root, self.keys, self.order, self.aggs, self.keep = root.rstrip("/"), keys, order, aggs, keep
+        self._state_schema = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -37,29 +44,38 @@ class RunningCountJob:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carry = B.latest_before(spark, f"{self.root}/state", batch_id, self.state_schema)
-        chunk = scan.arrival_chunks(batch, self.order[0]) \
-            if isinstance(batch.schema[self.order[0]].dataType, T.TimestampType) else None
-        ran = scan.running(batch, self.keys, [F.col(c) for c in self.order],
-                           [scan.Agg("_in", "count", F.lit(1))], chunk)
-        if carry is not None:
-            # One row per key: adaptive execution broadcasts it when its
-            # measured size is small and shuffles it otherwise.
-            ran = ran.join(carry, self.keys, "left")
-        else:
-            ran = ran.withColumn("_total", F.lit(None).cast("bigint"))
-        rows = ran.select(*self.keep, (F.coalesce("_total", F.lit(0)) + F.col("_in")).alias(self.out))
+        totals = batch.groupBy(*self.keys).agg(
+            *[scan.agg_fn(a.kind, a.expr).alias("_c_" + a.name) for a in self.aggs])
+        carry = B.latest_before(spark, f"{self.root}/state", batch_id, totals.schema)
+        first = self.order[0]
+        chunk = scan.arrival_chunks(batch, first) \
+            if isinstance(batch.schema[first].dataType, T.TimestampType) else None
+        ran = scan.running(batch, self.keys, [F.col(c) for c in self.order], self.aggs, chunk)
+        if carry is None:
+            carry = totals.limit(0)
+        # One row per key: adaptive execution broadcasts it only when small.
+        joined = ran.join(carry, self.keys, "left")
+        rows = joined.select(*self.keep, *[
+            scan.combine(a.kind, F.col("_c_" + a.name), F.col(a.name)).alias(a.name)
+            for a in self.aggs])
         B.write_batch(rows, f"{self.root}/output", batch_id)
-        batch_totals = batch.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("_total"))
-        merged = batch_totals if carry is None else carry.unionByName(batch_totals)
-        state = merged.groupBy(*self.keys).agg(F.sum("_total").cast("bigint").alias("_total"))
+        state = carry.unionByName(totals).groupBy(*self.keys).agg(
+            *[_MERGE[a.kind](F.col("_c_" + a.name)).alias("_c_" + a.name) for a in self.aggs])
         B.write_batch(state, f"{self.root}/state", batch_id)
 
     def read_output(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return B.read_all(spark, f"{self.root}/output", schema)
 
 
-def run(source: DataFrame, job: RunningCountJob, record_key: list[str], timeout_s: int = 600) -> None:
+class RunningCountJob(RunningJob):
+    """Per-key position of each row (``out``), counted across batches."""
+
+    def __init__(self, root: str, keys: list[str], order: list[str], keep: list[str],
+                 out: str = "n"):
+        super().__init__(root, keys, order, [scan.Agg(out, "count", F.lit(1))], keep)
+
+
+def run(source: DataFrame, job: RunningJob, record_key: list[str], timeout_s: int = 600) -> None:
     """Drop redelivered records (checkpointed state), then run ``job``."""
     from tideline.streaming.jobs import run_available
 
