@@ -79,3 +79,84 @@ def test_dynamic_sessions(spark, data):
         if cur:
             want.append((key, cur[0], cur[1], cur[2]))
     assert got == sorted(want)
+
+
+ordered = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 60),
+                             st.one_of(st.none(), st.integers(-5, 30))), min_size=1, max_size=50)
+
+
+def _watermarks(data, delay_ms=3000):
+    out, best = [], None
+    for _, t, _ in data:
+        out.append(None if best is None else best - delay_ms - 1)
+        best = t * 1000 if best is None else max(best, t * 1000)
+    return out
+
+
+@SETTINGS
+@given(ordered)
+def test_watermark_and_audit(spark, data):
+    from tideline.operators import lateness
+    df = _frame(spark, data)
+    w = lateness.with_watermark_before(df, [F.col("seq")], F.col("ts") * 1000, 3000,
+                                       chunk=F.floor(F.col("seq") / 4).cast("bigint"))
+    a = lateness.audit(w, F.col("ts") * 1000)
+    got = {r["seq"]: (r["wm_ms"], r["late"], r["late_ms"]) for r in a.collect()}
+    for i, wm in enumerate(_watermarks(data)):
+        t = data[i][1] * 1000
+        late = wm is not None and t < wm
+        assert got[i] == (wm, late, wm - t if late else 0)
+
+
+@SETTINGS
+@given(ordered)
+def test_allowed_lateness_firings(spark, data):
+    from tideline.operators import lateness
+    df = _frame(spark, data)
+    w = lateness.with_watermark_before(df, [F.col("seq")], F.col("ts") * 1000, 3000)
+    w = w.withColumn("_ws", F.col("ts") - F.pmod("ts", F.lit(10)))
+    c = w.withColumn("status", lateness.window_status(w, (F.col("_ws") + 10) * 1000, 2000))
+    f = lateness.firings(c, ["id", "_ws"], [F.col("seq")], "vc")
+    got = sorted((r["id"], r["_ws"], r["firing"], r["cnt"], r["sum_vc"]) for r in f.collect())
+    wms = _watermarks(data)
+    state = {}
+    want = []
+    for i, (k, t, v) in enumerate(data):
+        s = t - t % 10
+        end = (s + 10) * 1000
+        wm = wms[i]
+        st_ = "on_time" if wm is None or wm < end - 1 else ("refire" if wm < end - 1 + 2000 else "late")
+        rows = state.setdefault((k, s), {"on": [], "re": []})
+        if st_ == "on_time":
+            rows["on"].append(v)
+        elif st_ == "refire":
+            rows["re"].append(v)
+    for (k, s), rows in state.items():
+        def total(vals):
+            vals = [x for x in vals if x is not None]
+            return sum(vals) if vals else None
+        if rows["on"]:
+            want.append((k, s, 0, len(rows["on"]), total(rows["on"])))
+        for j in range(1, len(rows["re"]) + 1):
+            vals = rows["on"] + rows["re"][:j]
+            want.append((k, s, j, len(vals), total(vals)))
+    assert got == sorted(want)
+
+
+@SETTINGS
+@given(ordered)
+def test_sliding_count_windows(spark, data):
+    from tideline.operators import running
+    df = _frame(spark, data)
+    n = running.running_count(df, ["id"], [F.col("seq")], "k",
+                              chunk=F.floor(F.col("seq") / 5).cast("bigint"))
+    out = windows.sliding_count_windows(n, ["id"], "k", 5, 2, "seq", "vc")
+    got = sorted((r["seq"], r["cnt"], r["sum_vc"], tuple(r["levels"])) for r in out.collect())
+    want, seen = [], {}
+    for i, (k, _, v) in enumerate(data):
+        seen.setdefault(k, []).append(v)
+        if len(seen[k]) % 2 == 0:
+            last = seen[k][-5:]
+            vals = [x for x in last if x is not None]
+            want.append((i, len(last), sum(vals) if vals else None, tuple(last)))
+    assert got == sorted(want)
