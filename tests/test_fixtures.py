@@ -234,3 +234,18 @@ def test_scan_many_chunks_matches_single(spark):
     a = scan.running(df, ["id"], [F.col("ts")], aggs, chunk)
     b = scan.running(df, ["id"], [F.col("ts")], aggs)
     assert rows(a, "ts", "s", "m", "p", "f") == rows(b, "ts", "s", "m", "p", "f")
+
+
+def test_interval_join_with_late(spark):
+    base = dt.datetime(2026, 3, 2)
+    # merged arrival order: L(a,10), L(a,1), R(a,10), R(a,2)
+    left = spark.createDataFrame([(1, "a", 10, base), (2, "a", 1, base + dt.timedelta(seconds=1))],
+                                 "lid long, id string, ts long, clock timestamp")
+    right = spark.createDataFrame([(1, "a", 10, base + dt.timedelta(seconds=2)),
+                                   (2, "a", 2, base + dt.timedelta(seconds=3))],
+                                  "rid long, id string, ts long, clock timestamp")
+    pairs, late_l, late_r = lateness.interval_join_with_late(
+        left, right, ["id"], "lid", "rid", "ts", "clock", -2, 2)
+    assert rows(pairs, "lid", "rid") == [(1, 1)]
+    assert late_l.count() == 0
+    assert rows(late_r, "rid") == [(2,)]

@@ -76,3 +76,42 @@ def firings(classified: DataFrame, keys: list[str], order: list[Column], value:
                      .otherwise(F.coalesce(F.col("_s0"), F.lit(0)) + F.coalesce(F.col("_rs"), F.lit(0)))
                      .alias("sum_vc")))
     return fire0.unionByName(later).withColumn("firing", F.col("firing").cast("int"))
+
+
+def interval_join_with_late(left: DataFrame, right: DataFrame, keys: list[str],
+                            left_id: str, right_id: str, ts: str, clock: str,
+                            lower_s: int, upper_s: int, delay_ms: int = 3000,
+                            chunk_of=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Interval join where rows older than the joint watermark are set aside.
+
+    Both inputs (same ``keys``, ``ts`` in seconds and ``clock`` columns) are
+    merged in one order: clock, left before right, record id. Each side's
+    watermark before a row is its own greatest earlier event time minus
+    ``delay_ms`` minus 1 ms. A row is late when both watermarks exist and its
+    event time is before the smaller one. Returns ``(pairs, late_left,
+    late_right)``; pairs have ``left_id, right_id, keys, left_ts, right_ts``.
+    The two running maxima are one chunked scan with no key.
+    """
+    from tideline.operators import joins
+
+    cols = list(keys) + [ts, clock]
+    merged = (left.select(F.lit(0).alias("_side"), F.col(left_id).alias("_rid"), *cols)
+              .unionByName(right.select(F.lit(1).alias("_side"), F.col(right_id).alias("_rid"), *cols)))
+    event_ms = F.col(ts) * 1000
+    order = [F.col(clock), F.col("_side"), F.col("_rid")]
+    chunk = chunk_of(F.col(clock)) if chunk_of else None
+    ran = scan.running(merged, [], order, [
+        scan.Agg("_ml", "max", F.when(F.col("_side") == 0, event_ms), exclusive=True),
+        scan.Agg("_mr", "max", F.when(F.col("_side") == 1, event_ms), exclusive=True)], chunk)
+    wl, wr = F.col("_ml") - delay_ms - 1, F.col("_mr") - delay_ms - 1
+    tagged = ran.withColumn("_late", wl.isNotNull() & wr.isNotNull() & (event_ms < F.least(wl, wr)))
+    ok = tagged.where(~F.col("_late"))
+    lt, rt = f"left_{ts}", f"right_{ts}"
+    lrows = ok.where(F.col("_side") == 0).select(F.col("_rid").alias(left_id), *keys, F.col(ts).alias(lt))
+    rrows = ok.where(F.col("_side") == 1).select(F.col("_rid").alias(right_id), *keys, F.col(ts).alias(rt))
+    pairs = joins.interval_join(lrows, rrows, keys, lt, rt, lower_s, upper_s)
+    late_l = tagged.where(F.col("_late") & (F.col("_side") == 0)).select(
+        F.col("_rid").alias(left_id), *keys, ts, clock)
+    late_r = tagged.where(F.col("_late") & (F.col("_side") == 1)).select(
+        F.col("_rid").alias(right_id), *keys, ts, clock)
+    return pairs.select(left_id, right_id, *keys, lt, rt), late_l, late_r

@@ -170,31 +170,15 @@ def interval_join_late_outputs(spark: SparkSession, data_dir: str, bound_s: int
     is the running maximum of its own event times before the row.
     """
     raw = readings(spark, data_dir)
-    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "arrival"]).select(F.lit(0).alias("side"), F.col("rec_id").alias("rid"),
-                                              "id", "ts", "arrival")
-    p = pulses_once(spark, data_dir, ["pulse_id", "id", "ts", "arrival"]).select(F.lit(1).alias("side"), F.col("pulse_id").alias("rid"),
-                                            "id", "ts", "arrival")
-    merged = r.unionByName(p)
+    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "arrival"])
+    p = pulses_once(spark, data_dir, ["pulse_id", "id", "ts", "arrival"])
     chunker = joins.time_chunker(raw, F.unix_micros("arrival"))
-    order = [F.col("arrival"), F.col("side"), F.col("rid")]
-    ran = scan.running(merged, [], order, [
-        scan.Agg("_mr", "max", F.when(F.col("side") == 0, _event_ms()), exclusive=True),
-        scan.Agg("_mp", "max", F.when(F.col("side") == 1, _event_ms()), exclusive=True)],
-        chunker(F.unix_micros("arrival")))
-    wr, wp = F.col("_mr") - DELAY_MS - 1, F.col("_mp") - DELAY_MS - 1
-    late = wr.isNotNull() & wp.isNotNull() & (_event_ms() < F.least(wr, wp))
-    tagged = ran.withColumn("_late", late)
-    ok = tagged.where(~F.col("_late"))
-    lr = ok.where(F.col("side") == 0).select(F.col("rid").alias("rec_id"), "id",
-                                             F.col("ts").alias("reading_ts"))
-    lp = ok.where(F.col("side") == 1).select(F.col("rid").alias("pulse_id"), "id",
-                                             F.col("ts").alias("pulse_ts"))
-    pairs = joins.interval_join(lr, lp, ["id"], "reading_ts", "pulse_ts", -bound_s, bound_s)
-    late_r = tagged.where(F.col("_late") & (F.col("side") == 0)).select(
-        F.col("rid").alias("rec_id"), "id", "ts", "arrival")
-    late_p = tagged.where(F.col("_late") & (F.col("side") == 1)).select(
-        F.col("rid").alias("pulse_id"), "id", "ts", "arrival")
-    return pairs.select("rec_id", "pulse_id", "id", "reading_ts", "pulse_ts"), late_r, late_p
+    pairs, late_r, late_p = lateness.interval_join_with_late(
+        r, p, ["id"], "rec_id", "pulse_id", "ts", "arrival", -bound_s, bound_s, DELAY_MS,
+        chunk_of=lambda c: chunker(F.unix_micros(c)))
+    pairs = pairs.select("rec_id", "pulse_id", "id", F.col("left_ts").alias("reading_ts"),
+                         F.col("right_ts").alias("pulse_ts"))
+    return pairs, late_r, late_p
 
 
 def interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
