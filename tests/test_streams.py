@@ -156,3 +156,18 @@ def test_running_aggregates_stream_equals_table(spark, small_dir):
     mm = running_min_max(spark, small_dir).select("rec_id", "min_vc", "max_vc")
     want = sums.join(mm, "rec_id").select("rec_id", "id", "sum_vc", "min_vc", "max_vc")
     assert multiset(got) == multiset(want)
+
+
+def test_native_top_n_matches_table_for_emitted_windows(spark, small_dir):
+    from tideline.plans.windows import window_top_n
+
+    root = work_path(spark, "test-native-topn")
+    raw = tables.load(spark, small_dir, "readings")
+    raw.coalesce(1).write.parquet(f"{root}/source/slice-000")
+    stream = spark.readStream.schema(tables.READINGS).parquet(f"{root}/source/*/*.parquet")
+    jobs.native_window_top_n(stream, root)
+    got = jobs.native_top_n_result(spark, root)
+    assert got.count() > 0
+    emitted = got.select("window_start").distinct()
+    want = window_top_n(spark, small_dir).join(emitted, "window_start")
+    assert multiset(got) == multiset(want.select(*got.columns))

@@ -225,3 +225,42 @@ def totals_result(spark: SparkSession, root: str) -> DataFrame:
     if latest is None:
         return spark.createDataFrame([], TOTALS)
     return latest.select("id", "total")
+
+
+# Top-N per window with Spark's own watermark ---------------------------------
+
+NATIVE_TOP_N = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("rank", T.IntegerType()), T.StructField("vc", T.IntegerType()),
+    T.StructField("cnt", T.LongType())])
+
+
+def native_window_top_n(readings: DataFrame, root: str, n: int = 2, size: str = "10 seconds",
+                        slide: str = "5 seconds", delay: str = "3 seconds") -> None:
+    """Most frequent levels per sliding window as two chained stream
+    aggregations in append mode: counts per (window, level), then the top
+    ``n`` per window, each emitted once the watermark closes the window.
+
+    This uses Spark's watermark, which moves between micro-batches: within a
+    batch every row counts, and a row arriving after its window closed is
+    dropped. It keeps only counts per open window as state; the exact
+    per-row rule is ``streaming.windows.ClosedWindowJob``.
+    """
+    timed = (readings.withColumn("event_time", F.timestamp_seconds("ts"))
+             .withWatermark("event_time", delay)
+             .dropDuplicatesWithinWatermark(["rec_id"]))
+    counts = (timed.where(F.col("vc").isNotNull())
+              .groupBy(F.window("event_time", size, slide).alias("w"), "vc")
+              .agg(F.count(F.lit(1)).alias("cnt")))
+    ranked = counts.groupBy("w").agg(F.slice(F.sort_array(F.collect_list(
+        F.struct((-F.col("cnt")).alias("neg"), F.col("vc").alias("vc")))), 1, n).alias("top"))
+    rows = ranked.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         F.posexplode("top").alias("pos", "e")).select(
+        "window_start", "window_end", (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("e.vc").alias("vc"), (-F.col("e.neg")).alias("cnt"))
+    run_available(rows.writeStream.outputMode("append").format("parquet")
+                  .option("path", f"{root}/output").option("checkpointLocation", f"{root}/checkpoint"))
+
+
+def native_top_n_result(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(NATIVE_TOP_N).parquet(f"{root}/output")
