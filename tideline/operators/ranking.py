@@ -16,11 +16,15 @@ def window_top_n(df: DataFrame, ts: str, value: str, size_s: int = 10,
     Counts are pre-aggregated per (slice, value) before the fan-out to
     windows, then summed per (window, value) and ranked by count descending,
     value ascending. The rank filter is planned as a window group limit, so
-    each window keeps ``n`` rows before the final sort.
+    each window keeps ``n`` rows before the final sort. The input may be
+    partitioned by slice (with redelivered copies dropped there); then only
+    the slice counts are shuffled again, once, by window.
     """
     parts = sliding_partials(df.where(F.col(value).isNotNull()), [value], ts,
                              size_s, slide_s, [F.count(F.lit(1)).alias("_n")])
-    counts = parts.groupBy("_win", value).agg(F.sum("_n").alias("cnt"))
+    # One exchange by window serves both the per-(window, value) sum and
+    # the per-window ranking.
+    counts = parts.repartition("_win").groupBy("_win", value).agg(F.sum("_n").alias("cnt"))
     w = Window.partitionBy("_win").orderBy(F.col("cnt").desc(), F.col(value).asc())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= n)

@@ -22,6 +22,13 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _grouping(df: DataFrame, keys: list[str]) -> list[str]:
+    """Grouping keys, plus the chunk column when the input was partitioned by
+    (keys, chunk) with the chunk equal to the window: grouping on it as well
+    lets the aggregate reuse that partitioning instead of shuffling again."""
+    return list(keys) + ([scan.CHUNK] if scan.CHUNK in df.columns else [])
+
+
 def with_tumbling_window(df: DataFrame, ts: str, size_s: int) -> DataFrame:
     """Add ``window_start`` / ``window_end`` (timestamps) for epoch-second ``ts``."""
     start = seconds_floor(ts, size_s)
@@ -45,18 +52,20 @@ def tumbling_counts(df: DataFrame, keys: list[str], ts: str, value: str,
                     size_s: int = 10) -> DataFrame:
     """Row count and sum of ``value`` per key and tumbling event-time window."""
     w = with_tumbling_window(df, ts, size_s)
-    return (w.groupBy(*keys, "window_start", "window_end")
+    return (w.groupBy(*_grouping(df, keys), "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("cnt"),
-                 F.sum(value).cast("bigint").alias("sum_vc")))
+                 F.sum(value).cast("bigint").alias("sum_vc"))
+            .select(*keys, "window_start", "window_end", "cnt", "sum_vc"))
 
 
 def arrival_counts(df: DataFrame, keys: list[str], clock: str, value: str,
                    size_s: int = 10) -> DataFrame:
     """Row count and sum per key and tumbling processing-time window."""
     w = with_arrival_window(df, clock, size_s)
-    return (w.groupBy(*keys, "window_start", "window_end")
+    return (w.groupBy(*_grouping(df, keys), "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("cnt"),
-                 F.sum(value).cast("bigint").alias("sum_vc")))
+                 F.sum(value).cast("bigint").alias("sum_vc"))
+            .select(*keys, "window_start", "window_end", "cnt", "sum_vc"))
 
 
 def sliding_partials(df: DataFrame, keys: list[str], ts: str, size_s: int,
@@ -71,7 +80,9 @@ def sliding_partials(df: DataFrame, keys: list[str], ts: str, size_s: int,
     """
     piece = math.gcd(size_s, slide_s)
     sliced = (df.withColumn("_slice", seconds_floor(ts, piece))
-              .groupBy(*keys, "_slice").agg(*aggs))
+              .groupBy(*_grouping(df, keys), "_slice").agg(*aggs))
+    if scan.CHUNK in sliced.columns:
+        sliced = sliced.drop(scan.CHUNK)
     # A slice [p, p + piece) lies in every window start s (multiple of slide)
     # with s <= p and p + piece <= s + size.
     first = seconds_floor(F.col("_slice") + piece - size_s + slide_s - 1, slide_s)
@@ -100,9 +111,10 @@ def window_all_counts(df: DataFrame, key: str, ts: str, value: str,
     (window, key), then per window, so no Expand doubles the input.
     """
     w = df.withColumn("_ws", seconds_floor(ts, size_s))
-    per_key = w.groupBy("_ws", key).agg(F.count(F.lit(1)).alias("_n"),
-                                        F.sum(value).cast("bigint").alias("_s"))
-    return (per_key.groupBy("_ws")
+    extra = _grouping(df, [])
+    per_key = w.groupBy(*extra, "_ws", key).agg(F.count(F.lit(1)).alias("_n"),
+                                                F.sum(value).cast("bigint").alias("_s"))
+    return (per_key.groupBy(*extra, "_ws")
             .agg(F.sum("_n").alias("cnt"), F.count(F.lit(1)).alias("sensors"),
                  F.sum("_s").alias("sum_vc"))
             .select(F.timestamp_seconds("_ws").alias("window_start"),
@@ -114,16 +126,17 @@ def window_fold(df: DataFrame, keys: list[str], clock: str, order: list[str],
                 ts: str, value: str, size_s: int = 10) -> DataFrame:
     """Fold rows per key and arrival window: last ``ts`` in order, summed value."""
     w = with_arrival_window(df, clock, size_s)
-    return (w.groupBy(*keys, "window_start")
+    return (w.groupBy(*_grouping(df, keys), "window_start")
             .agg(F.max_by(ts, F.struct(*order)).alias("ts"),
-                 F.sum(value).cast("bigint").alias("vc_sum")))
+                 F.sum(value).cast("bigint").alias("vc_sum"))
+            .select(*keys, "window_start", "ts", "vc_sum"))
 
 
 def window_sum_text(df: DataFrame, keys: list[str], clock: str, value: str,
                     size_s: int = 10) -> DataFrame:
     """Incremental sum per key and arrival window, finished as decimal text."""
     w = with_arrival_window(df, clock, size_s)
-    return (w.groupBy(*keys, "window_start")
+    return (w.groupBy(*_grouping(df, keys), "window_start")
             .agg(F.coalesce(F.sum(value).cast("bigint"), F.lit(0)).alias("_acc"))
             .select(*keys, "window_start", F.col("_acc").cast("string").alias("result")))
 
@@ -139,7 +152,7 @@ def window_rows(df: DataFrame, keys: list[str], clock: str, order: list[str],
     ordered = F.array_sort(F.collect_list(F.struct(
         *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *fields)))
     keep = ", ".join(f"x.{f} AS {f}" for f in fields)
-    return (w.groupBy(*keys, "window_start", "window_end")
+    return (w.groupBy(*_grouping(df, keys), "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("cnt"), ordered.alias("_rows"))
             .select(*keys, "window_start", "window_end", "cnt",
                     F.expr(f"transform(_rows, x -> struct({keep}))").alias("rows")))
@@ -150,7 +163,7 @@ def window_labeled_sum(df: DataFrame, keys: list[str], clock: str, value: str,
     """Sum per key and arrival window, labelled with formatted bounds and count."""
     w = with_arrival_window(df, clock, size_s)
     fmt = "yyyy-MM-dd HH:mm:ss.SSS"
-    return (w.groupBy(*keys, "window_start", "window_end")
+    return (w.groupBy(*_grouping(df, keys), "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("cnt"), F.sum(value).cast("bigint").alias("sum_vc"))
             .select(*keys,
                     F.date_format("window_start", fmt).alias("start_text"),

@@ -26,6 +26,24 @@ def pulses_once(spark: SparkSession, data_dir: str, cols: list[str] | None = Non
     return tables.load_once(spark, data_dir, "pulses", cols)
 
 
+def readings_by_window(spark: SparkSession, data_dir: str, cols: list[str], keys: list[str],
+                       size_s: int, clock: str = "ts") -> DataFrame:
+    """Distinct readings (``cols``) partitioned once by (keys, window).
+
+    The chunk is the window of ``clock`` (event seconds, or an arrival
+    timestamp): copies share it, so they are dropped inside the partitioning,
+    and aggregates per (key, window) need no further shuffle.
+    """
+    raw = readings(spark, data_dir)
+    if clock == "ts":
+        window = F.col("ts") - F.pmod(F.col("ts"), F.lit(size_s).cast("bigint"))
+    else:
+        m = F.unix_micros(F.col(clock))
+        step = F.lit(size_s * 1_000_000).cast("bigint")
+        window = m - F.pmod(m, step)
+    return scan.prepare(raw.select(*cols), keys, window, distinct=True)
+
+
 def readings_by_chunk(spark: SparkSession, data_dir: str, cols: list[str],
                       keys: list[str], chunk_on: str = "arrival") -> DataFrame:
     """Distinct readings (``cols``) partitioned once by (keys, chunk).

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import ranking, scan, windows
-from tideline.plans.common import arrival_order, readings_by_chunk, readings_once
+from tideline.plans.common import (arrival_order, readings_by_chunk, readings_by_window,
+                                   readings_once)
 
 
 def window_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two most frequent levels per 10 s window sliding every 5 s."""
-    r = readings_once(spark, data_dir, ["rec_id", "ts", "vc"])
+    r = readings_by_window(spark, data_dir, ["rec_id", "ts", "vc"], [], 5)
     return ranking.window_top_n(r, "ts", "vc", size_s=10, slide_s=5, n=2)
 
 
@@ -31,7 +32,7 @@ FROM k WHERE rk <= 2
 
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and level total per sensor and 10 s event-time window."""
-    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc"])
+    r = readings_by_window(spark, data_dir, ["rec_id", "id", "ts", "vc"], ["id"], 10)
     return windows.tumbling_counts(r, ["id"], "ts", "vc", size_s=10)
 
 
@@ -47,7 +48,7 @@ FROM w GROUP BY id, s
 
 def processing_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and level total per sensor and 10 s window of arrival time."""
-    r = readings_once(spark, data_dir, ["rec_id", "id", "vc", "arrival"])
+    r = readings_by_window(spark, data_dir, ["rec_id", "id", "vc", "arrival"], ["id"], 10, "arrival")
     return windows.arrival_counts(r, ["id"], "arrival", "vc", size_s=10)
 
 
@@ -62,7 +63,7 @@ FROM w GROUP BY id, s
 
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and level total per sensor, 10 s windows starting every 5 s."""
-    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc"])
+    r = readings_by_window(spark, data_dir, ["rec_id", "id", "ts", "vc"], ["id"], 5)
     return windows.sliding_counts(r, ["id"], "ts", "vc", size_s=10, slide_s=5)
 
 
@@ -79,7 +80,7 @@ FROM w GROUP BY id, s
 
 def window_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct sensors and level total per 10 s window, all sensors."""
-    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc"])
+    r = readings_by_window(spark, data_dir, ["rec_id", "id", "ts", "vc"], [], 10)
     return windows.window_all_counts(r, "id", "ts", "vc", size_s=10)
 
 
@@ -95,7 +96,7 @@ FROM w GROUP BY s
 
 def window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 10 s arrival window: last ts and summed level."""
-    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc", "arrival"])
+    r = readings_by_window(spark, data_dir, ["rec_id", "id", "ts", "vc", "arrival"], ["id"], 10, "arrival")
     return windows.window_fold(r, ["id"], "arrival", ["arrival", "rec_id"], "ts", "vc")
 
 
@@ -110,7 +111,7 @@ FROM w GROUP BY id, s
 
 def window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 10 s arrival window: the level sum as text."""
-    r = readings_once(spark, data_dir, ["rec_id", "id", "vc", "arrival"])
+    r = readings_by_window(spark, data_dir, ["rec_id", "id", "vc", "arrival"], ["id"], 10, "arrival")
     return windows.window_sum_text(r, ["id"], "arrival", "vc")
 
 
@@ -125,7 +126,7 @@ FROM w GROUP BY id, s
 
 def window_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 10 s arrival window: bounds, count and ordered rows."""
-    r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "vc", "arrival"])
+    r = readings_by_window(spark, data_dir, ["rec_id", "id", "ts", "vc", "arrival"], ["id"], 10, "arrival")
     return windows.window_rows(r, ["id"], "arrival", ["arrival", "rec_id"],
                                ["rec_id", "ts", "vc"])
 
@@ -142,7 +143,7 @@ FROM w GROUP BY id, s
 
 def window_aggregate_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level sum per sensor and arrival window with formatted bounds and count."""
-    r = readings_once(spark, data_dir, ["rec_id", "id", "vc", "arrival"])
+    r = readings_by_window(spark, data_dir, ["rec_id", "id", "vc", "arrival"], ["id"], 10, "arrival")
     return windows.window_labeled_sum(r, ["id"], "arrival", "vc")
 
 
