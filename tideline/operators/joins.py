@@ -22,36 +22,48 @@ def equi_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def window_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
-                right_ts: str, size_s: int = 10) -> DataFrame:
+                right_ts: str, size_s: int = 10, dedupe: bool = False) -> DataFrame:
     """Pairs with equal keys whose event times fall in the same tumbling window.
 
     The window start is part of the join key, so a busy key is spread over
-    its windows. Adds ``window_start`` (seconds).
+    its windows. Adds ``window_start_s`` (seconds). With ``dedupe``, exact
+    copies in either input are dropped inside the join's partitioning, so
+    each side is shuffled once.
     """
-    l = left.withColumn("_w", seconds_floor(left_ts, size_s))
-    r = right.withColumn("_w", seconds_floor(right_ts, size_s))
-    return l.join(r, keys + ["_w"], "inner").withColumnRenamed("_w", "window_start_s")
+    l = _keyed(left, keys, seconds_floor(left_ts, size_s), dedupe)
+    r = _keyed(right, keys, seconds_floor(right_ts, size_s), dedupe)
+    return l.join(r, keys + [scan.CHUNK], "inner").withColumnRenamed(scan.CHUNK, "window_start_s")
+
+
+def _keyed(df: DataFrame, keys: list[str], part: Column, dedupe: bool) -> DataFrame:
+    """``df`` with the join's extra key as the chunk column, optionally
+    partitioned by (keys, chunk) with exact copies dropped there."""
+    if dedupe:
+        return scan.prepare(df, keys, part, distinct=True)
+    return df.withColumn(scan.CHUNK, part)
 
 
 def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
-                  right_ts: str, lower_s: int, upper_s: int) -> DataFrame:
+                  right_ts: str, lower_s: int, upper_s: int, dedupe: bool = False) -> DataFrame:
     """Pairs with equal keys and ``left_ts + lower <= right_ts <= left_ts + upper``.
 
     Bounds are inclusive. Time is cut into bins as wide as the interval; each
     right row sits in one bin and each left row is copied to the (at most
     two) bins its interval touches, so the join is an equi-join on
     (keys, bin) and every pair is found exactly once. A busy key is spread
-    over its bins.
+    over its bins. With ``dedupe``, exact copies in either input are dropped
+    inside the join's (keys, bin) partitioning, so each side is shuffled once.
     """
     width = max(1, upper_s - lower_s)
     lt, rt = F.col(left_ts), F.col(right_ts)
     first_bin = F.floor((lt + lower_s) / width).cast("bigint")
     last_bin = F.floor((lt + upper_s) / width).cast("bigint")
-    l = left.withColumn("_bin", F.explode(F.sequence(first_bin, last_bin)))
-    r = right.withColumn("_bin", F.floor(rt / width).cast("bigint"))
-    return (l.join(r, keys + ["_bin"], "inner")
+    l = _keyed(left.withColumn("_bin", F.explode(F.sequence(first_bin, last_bin))),
+               keys, F.col("_bin"), dedupe).drop("_bin")
+    r = _keyed(right, keys, F.floor(rt / width).cast("bigint"), dedupe)
+    return (l.join(r, keys + [scan.CHUNK], "inner")
             .where((rt >= lt + lower_s) & (rt <= lt + upper_s))
-            .drop("_bin"))
+            .drop(scan.CHUNK))
 
 
 def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],

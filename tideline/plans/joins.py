@@ -27,9 +27,9 @@ FROM p JOIN calibrations c ON p.id = c.id
 
 def window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and pulses of a sensor in the same 10 s event-time window."""
-    r = readings_once(spark, data_dir, ["id", "rec_id", "ts"]).select("id", "rec_id", F.col("ts").alias("reading_ts"))
-    p = pulses_once(spark, data_dir, ["id", "pulse_id", "ts"]).select("id", "pulse_id", F.col("ts").alias("pulse_ts"))
-    j = joins.window_join(r, p, ["id"], "reading_ts", "pulse_ts", size_s=10)
+    r = readings(spark, data_dir).select("id", "rec_id", F.col("ts").alias("reading_ts"))
+    p = tables.load(spark, data_dir, "pulses").select("id", "pulse_id", F.col("ts").alias("pulse_ts"))
+    j = joins.window_join(r, p, ["id"], "reading_ts", "pulse_ts", size_s=10, dedupe=True)
     return j.select("id", F.timestamp_seconds("window_start_s").alias("window_start"),
                     "rec_id", "pulse_id", "reading_ts", "pulse_ts")
 
@@ -45,9 +45,9 @@ FROM r JOIN p ON r.id = p.id
 
 def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings paired with pulses of the sensor within 2 s either side."""
-    r = readings_once(spark, data_dir, ["id", "rec_id", "ts"]).select("id", "rec_id", F.col("ts").alias("reading_ts"))
-    p = pulses_once(spark, data_dir, ["id", "pulse_id", "ts"]).select("id", "pulse_id", F.col("ts").alias("pulse_ts"))
-    j = joins.interval_join(r, p, ["id"], "reading_ts", "pulse_ts", -2, 2)
+    r = readings(spark, data_dir).select("id", "rec_id", F.col("ts").alias("reading_ts"))
+    p = tables.load(spark, data_dir, "pulses").select("id", "pulse_id", F.col("ts").alias("pulse_ts"))
+    j = joins.interval_join(r, p, ["id"], "reading_ts", "pulse_ts", -2, 2, dedupe=True)
     return j.select("rec_id", "pulse_id", "id", "reading_ts", "pulse_ts")
 
 
