@@ -19,10 +19,13 @@ def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = "parquet
                       mode: str = "errorifexists", max_records_per_file: int | None = None) -> None:
     """Write ``df`` in one pass with one directory per value of ``column``.
 
-    The ``partitionBy`` writer needs no shuffle; files become visible only
-    when the job commits (the commit protocol stages them first).
+    Rows are rebalanced by ``column`` first: adaptive execution gives each
+    value's rows to one task, splitting a value that is too large and
+    merging small ones, so the output has a few well-sized files per
+    directory instead of one file per (input task, value). Files become
+    visible only when the job commits (the commit protocol stages them).
     """
-    writer = df.write.mode(mode).format(fmt).partitionBy(column)
+    writer = df.hint("rebalance", column).write.mode(mode).format(fmt).partitionBy(column)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.save(path)
