@@ -160,3 +160,36 @@ def test_sliding_count_windows(spark, data):
             vals = [x for x in last if x is not None]
             want.append((i, len(last), sum(vals) if vals else None, tuple(last)))
     assert got == sorted(want)
+
+
+sides = st.lists(st.tuples(st.sampled_from(["L", "R"]), st.sampled_from(["a", "b"]), st.integers(0, 30)),
+                 min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(sides)
+def test_interval_join_with_late(spark, data):
+    from tideline.operators import lateness
+    base = dt.datetime(2026, 3, 2)
+    rows = [(i, side, k, t, base + dt.timedelta(seconds=i)) for i, (side, k, t) in enumerate(data)]
+    frame = spark.createDataFrame(rows, "rid long, side string, id string, ts long, clock timestamp")
+    left = frame.where("side = 'L'").drop("side")
+    right = frame.where("side = 'R'").drop("side")
+    pairs, late_l, late_r = lateness.interval_join_with_late(
+        left, right.withColumnRenamed("rid", "rid2"), ["id"], "rid", "rid2", "ts", "clock", -2, 2)
+    best = {"L": None, "R": None}
+    ok, late = [], set()
+    for i, (side, k, t) in enumerate(data):
+        wl = None if best["L"] is None else best["L"] - 3001
+        wr = None if best["R"] is None else best["R"] - 3001
+        if wl is not None and wr is not None and t * 1000 < min(wl, wr):
+            late.add(i)
+        else:
+            ok.append((i, side, k, t))
+        best[side] = t * 1000 if best[side] is None else max(best[side], t * 1000)
+    want = sorted((a[0], b[0]) for a in ok for b in ok
+                  if a[1] == "L" and b[1] == "R" and a[2] == b[2] and a[3] - 2 <= b[3] <= a[3] + 2)
+    got = sorted((r["rid"], r["rid2"]) for r in pairs.collect())
+    assert got == want
+    got_late = {r["rid"] for r in late_l.collect()} | {r["rid2"] for r in late_r.collect()}
+    assert got_late == late
