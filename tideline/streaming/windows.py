@@ -82,11 +82,14 @@ class ClosedWindowJob:
         final_wm = new_max - self.delay_ms - 1 if new_max is not None else None
         rows = _with_row_watermark(batch, prev_max, self.delay_ms)
         if self.kind == "counts":
-            closed, still_open = self._counts(spark, rows, batch_id, final_wm)
+            closed, still_open, merged = self._counts(spark, rows, batch_id, final_wm)
         else:
-            closed, still_open = self._top_n(spark, rows, batch_id, final_wm)
-        B.write_batch(closed, self.output, batch_id)
-        B.write_batch(still_open, f"{self.root}/open", batch_id)
+            closed, still_open, merged = self._top_n(spark, rows, batch_id, final_wm)
+        try:
+            B.write_batch(closed, self.output, batch_id)
+            B.write_batch(still_open, f"{self.root}/open", batch_id)
+        finally:
+            merged.unpersist()
         B.write_batch(spark.createDataFrame([(new_max,)], MAX_SCHEMA), f"{self.root}/max", batch_id)
 
     def _merge(self, spark, fresh: DataFrame, schema, batch_id: int, keys: list[str], sums: list[str]):
@@ -100,12 +103,15 @@ class ClosedWindowJob:
         fresh = (w.where(F.col("wm_ms").isNull() | (F.col("wm_ms") < end_ms - 1))
                  .groupBy("id", "_ws").agg(F.count(F.lit(1)).alias("cnt"),
                                            F.sum("vc").cast("bigint").alias("sum_vc")))
-        merged = self._merge(spark, fresh, COUNT_STATE, batch_id, ["id", "_ws"], ["cnt", "sum_vc"])
+        # Both outputs (closed windows, open state) come from these partials:
+        # keep them for the batch instead of recomputing the scan twice.
+        merged = self._merge(spark, fresh, COUNT_STATE, batch_id, ["id", "_ws"],
+                             ["cnt", "sum_vc"]).persist()
         is_closed = F.lit(final_wm).cast("bigint") >= (F.col("_ws") + self.size_s) * 1000 - 1
         closed = merged.where(is_closed).select(
             "id", F.timestamp_seconds("_ws").alias("window_start"),
             F.timestamp_seconds(F.col("_ws") + self.size_s).alias("window_end"), "cnt", "sum_vc")
-        return closed, merged.where(~is_closed | F.lit(final_wm).isNull())
+        return closed, merged.where(~is_closed | F.lit(final_wm).isNull()), merged
 
     def _top_n(self, spark, rows: DataFrame, batch_id: int, final_wm):
         counted = rows.where(F.col("vc").isNotNull())
@@ -115,13 +121,13 @@ class ClosedWindowJob:
         end_ms = (F.col("_ws") + self.size_s) * 1000
         fresh = (fanned.where(F.col("wm_ms").isNull() | (F.col("wm_ms") < end_ms - 1))
                  .groupBy("_ws", "vc").agg(F.count(F.lit(1)).alias("cnt")))
-        merged = self._merge(spark, fresh, TOPN_STATE, batch_id, ["_ws", "vc"], ["cnt"])
+        merged = self._merge(spark, fresh, TOPN_STATE, batch_id, ["_ws", "vc"], ["cnt"]).persist()
         is_closed = F.lit(final_wm).cast("bigint") >= (F.col("_ws") + self.size_s) * 1000 - 1
         ranked = rank_counts(merged.where(is_closed), ["_ws"], "vc", self.n)
         closed = ranked.select(F.timestamp_seconds("_ws").alias("window_start"),
                                F.timestamp_seconds(F.col("_ws") + self.size_s).alias("window_end"),
                                "rank", "vc", "cnt")
-        return closed, merged.where(~is_closed | F.lit(final_wm).isNull())
+        return closed, merged.where(~is_closed | F.lit(final_wm).isNull()), merged
 
     def read_output(self, spark: SparkSession) -> DataFrame:
         return B.read_all(spark, self.output, COUNTS_OUT if self.kind == "counts" else TOPN_OUT)
