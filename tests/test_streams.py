@@ -171,3 +171,28 @@ def test_native_top_n_matches_table_for_emitted_windows(spark, small_dir):
     emitted = got.select("window_start").distinct()
     want = window_top_n(spark, small_dir).join(emitted, "window_start")
     assert multiset(got) == multiset(want.select(*got.columns))
+
+
+def test_sequence_stream_rate_changes_only_timing(spark):
+    from tideline.sources.generators import sequence, sequence_stream
+
+    stream = sequence_stream(spark, 40, rows_per_second=20)
+    query = (stream.writeStream.format("memory").queryName("sequence_for_test")
+             .trigger(processingTime="1 second").start())
+    time.sleep(8)
+    query.stop()
+    got = multiset(spark.sql("SELECT idx, value FROM sequence_for_test"))
+    assert got == multiset(sequence(spark, 40))
+
+
+def test_connection_options_come_from_the_caller():
+    from tideline.sinks import jdbc
+    from tideline.sources import topics
+
+    opts = topics.kafka_options("broker-1:9092", ["sensor-levels", "sensor-levels-backfill"])
+    assert opts["subscribe"] == "sensor-levels,sensor-levels-backfill"
+    assert opts["startingOffsets"] == "earliest"
+    assert opts["kafka.isolation.level"] == "read_committed"
+    # made-up connection details for the test
+    j = jdbc.jdbc_options("jdbc:example://db/test", "ws", user="u", password="p")
+    assert j["batchsize"] == "100" and j["dbtable"] == "ws" and j["user"] == "u"
