@@ -10,7 +10,8 @@ of a key gives each chunk its *carry*, and carry and in-chunk value are
 combined. All steps are built-in expressions, so they stay in generated code.
 
 Supported aggregate kinds (all associative): ``sum``, ``count``, ``min``,
-``max`` (also on structs, which compare field by field) and ``first``.
+``max`` (also on structs, which compare field by field) and ``first`` (the
+value at the key's first row; its input must not be null there).
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ class Agg:
 
 
 def agg_fn(kind: str, e: Column) -> Column:
+    """The aggregate function of a kind (also usable as a window function)."""
     if kind == "sum":
         return F.sum(e)
     if kind == "count":
@@ -55,6 +57,8 @@ def _merge_fn(kind: str, e: Column) -> Column:
 
 
 def combine(kind: str, carry: Column, within: Column) -> Column:
+    """Combine the carry from earlier chunks with an in-chunk running value;
+    either may be null (no earlier chunk, or no input value yet)."""
     if kind == "sum":
         return F.when(carry.isNull() & within.isNull(), F.lit(None)).otherwise(
             F.coalesce(carry, F.lit(0)) + F.coalesce(within, F.lit(0)))
