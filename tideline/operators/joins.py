@@ -98,7 +98,7 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
     l = l.withColumn("_right", F.lit(None).cast(r.schema["_right"].dataType))
     r = r.withColumn("_left", F.lit(None).cast(l.schema["_left"].dataType))
     merged = l.unionByName(r)
-    chunk = chunk_of(F.col("_t")) if chunk_of else F.lit(0).cast("bigint")
+    chunk = chunk_of(F.col("_t")) if chunk_of else scan.default_chunk(merged, [F.col("_t")])
     if distinct:
         merged = scan.prepare(merged, keys, chunk, distinct=True)
         chunk = F.col(scan.CHUNK)

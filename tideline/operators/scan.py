@@ -125,18 +125,41 @@ def prepare(df: DataFrame, keys: list[str], chunk: Column, distinct: bool = Fals
     return base.distinct() if distinct else base
 
 
+def default_chunk(df: DataFrame, order: list[Column], target_rows: int = 2_000_000) -> Column:
+    """Chunks of the first order column when none is given.
+
+    A numeric, date or timestamp first order column is cut by its range
+    (sized from the data), so even a scan with no key never becomes one
+    window over the whole input. Other types leave a single chunk.
+    """
+    from pyspark.sql import types as T
+
+    first = order[0]
+    dtype = df.select(first).schema.fields[0].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        pos = F.unix_micros(first.cast("timestamp"))
+    elif isinstance(dtype, T.DateType):
+        pos = F.unix_date(first)
+    elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        pos = first.cast("bigint")
+    else:
+        return F.lit(0).cast("bigint")
+    origin, width = chunk_width(df, pos, target_rows)
+    return chunk_column(pos, origin, width)
+
+
 def running(df: DataFrame, keys: list[str], order: list[Column],
             aggs: list[Agg], chunk: Column | None = None,
             keep_chunk: bool = False) -> DataFrame:
     """Add one column per ``Agg`` holding its running value at each row.
 
     ``order`` must be a total order within each key (add a unique tie-break),
-    and ``chunk`` a column that never decreases along it. Without a chunk the
-    scan runs as one window per key. ``keep_chunk`` keeps the chunk column,
+    and ``chunk`` a column that never decreases along it. Without a chunk,
+    chunks are cut from the first order column (see :func:`default_chunk`). ``keep_chunk`` keeps the chunk column,
     so a following scan over the same chunks reuses the partitioning.
     """
     if chunk is None:
-        chunk = F.lit(0).cast("bigint")
+        chunk = default_chunk(df, order)
     base = df.withColumn(CHUNK, chunk)
     part = list(keys) + [CHUNK]
     inclusive = (Window.partitionBy(*part).orderBy(*order)
