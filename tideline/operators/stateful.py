@@ -71,13 +71,12 @@ def event_time_timers(df: DataFrame, keys: list[str], ts: str, after_s: int = 5,
 
     Equal timers of a key are one timer. The watermark after the last row is
     ``max(ts) * 1000 - delay_ms - 1`` ms; a timer fires when it has reached
-    the timer's time. The maximum is a one-row aggregate joined to every
-    timer (a broadcast of one row).
+    the timer's time. The maximum is a scalar subquery (one partial max per
+    task), so the filter runs before the de-duplicating shuffle.
     """
+    final = df.agg((F.max(ts) * 1000 - delay_ms - 1).alias("_wm")).scalar()
     timers = df.select(*keys, (F.col(ts) + after_s).alias("_t")).distinct()
-    final = df.agg((F.max(ts) * 1000 - delay_ms - 1).alias("_wm"))
-    return (timers.crossJoin(F.broadcast(final))
-            .where(F.col("_t") * 1000 <= F.col("_wm"))
+    return (timers.where(F.col("_t") * 1000 <= final)
             .select(*keys, F.timestamp_seconds("_t").alias("fire_time")))
 
 
@@ -86,8 +85,6 @@ def processing_time_timers(df: DataFrame, keys: list[str], clock: str,
     """Timers at the row's clock (to the millisecond) plus ``after_s``,
     fired when at or before the greatest clock in the input."""
     due = F.timestamp_millis(F.unix_millis(F.col(clock)) + after_s * 1000)
+    now = df.agg(F.max(clock).alias("_now")).scalar()
     timers = df.select(*keys, due.alias("fire_time")).distinct()
-    now = df.agg(F.max(clock).alias("_now"))
-    return (timers.crossJoin(F.broadcast(now))
-            .where(F.col("fire_time") <= F.col("_now"))
-            .select(*keys, "fire_time"))
+    return timers.where(F.col("fire_time") <= now).select(*keys, "fire_time")
