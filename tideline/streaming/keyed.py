@@ -74,13 +74,19 @@ class LevelTimers(StatefulProcessor):
 
 
 def run_keyed(readings: DataFrame, root: str, processor: StatefulProcessor | None = None,
-              delay: str = "3 seconds", timeout_s: int = 600) -> None:
-    """Run a keyed processor over a readings stream until its input is used up."""
+              delay: str = "3 seconds", timeout_s: int = 600,
+              record_key: list[str] | None = None) -> None:
+    """Run a keyed processor over a readings stream until its input is used up.
+
+    Redelivered copies (equal ``record_key``, default ``rec_id``) are dropped
+    before the processor sees them, so each record is counted once.
+    """
     from tideline.streaming.jobs import run_available
 
     spark = readings.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    timed = readings.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    distinct = readings.dropDuplicates(record_key or ["rec_id"])
+    timed = distinct.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
     out = timed.groupBy("id").transformWithStateInPandas(
         statefulProcessor=processor or LevelTimers(), outputStructType=KEYED_OUTPUT,
         outputMode="Append", timeMode="EventTime")
