@@ -62,3 +62,11 @@ def test_hot_key_spreads_over_chunks(spark):
     hot = [g["count"] for g in groups if g["id"] == "hot"]
     assert len(hot) >= 8
     assert max(hot) <= (n // 3) / len(hot) * 1.5
+
+
+@pytest.mark.parametrize("fn", [state.event_time_timers, state.processing_time_timers],
+                         ids=lambda f: f.__name__)
+def test_timers_use_a_scalar_subquery_not_a_join(spark, small_dir, fn):
+    text = plan_text(fn(spark, small_dir))
+    assert "Subquery" in text
+    assert not any(node in text for node in ("BroadcastNestedLoopJoin", "CartesianProduct"))
