@@ -66,8 +66,9 @@ def _count(path: str, chunk: int):
         raw, bounds = text_bytes(texts)
         size = np.diff(bounds)
         huge = np.flatnonzero(size > chunk)
-        usual = pa.array([None if s > chunk else True for s in size.tolist()], pa.bool_())
-        counts, _ = word_ids(path, want_ids=False)(*text_bytes(pa.compute.if_else(usual, texts, None)))
+        usual = size <= chunk
+        short = np.concatenate([[0], np.cumsum(size * usual)])
+        counts, _ = word_ids(path, want_ids=False)(raw[np.repeat(usual, size)], short)
         for i in huge.tolist():
             counts[i] = count_spliced(load(path), texts[i].as_py(), chunk)
         yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), pa.array(size), pa.array(counts)],
