@@ -8,6 +8,8 @@ joins what is linked. Of each component one line stays, where it occurs first.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -42,7 +44,7 @@ def signatures(lines: list[str], bins: int = BANDS * ROWS) -> np.ndarray:
     borrow from the next full one. Lines shorter than a shingle are one."""
     sizes = np.array([len(line) for line in lines])
     points = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    points = mix(points.astype(np.uint64) + np.uint64(1))
+    points = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     line = np.repeat(np.arange(len(lines)), sizes)
     hashes = rolling(points, SHINGLE)
@@ -107,10 +109,16 @@ def _wanted(batch: pa.RecordBatch):
     yield table(line=hashes, text=pa.array(texts, pa.string()))
 
 
-def jaccard(a: str, b: str, width: int = SHINGLE) -> float:
+@lru_cache(maxsize=256)
+def shingles(line: str, width: int = SHINGLE) -> frozenset[str]:
+    return frozenset(line[i:i + width] for i in range(max(len(line) - width, 0) + 1))
+
+
+def jaccard(a: str, b: str) -> float:
     """Similarity of two lines' sets of character shingles."""
-    x, y = ({t[i:i + width] for i in range(max(len(t) - width, 0) + 1)} for t in (a, b))
-    return len(x & y) / len(x | y)
+    x, y = shingles(a), shingles(b)
+    both = len(x & y)
+    return both / (len(x) + len(y) - both)
 
 
 def _confirm(least: float):
