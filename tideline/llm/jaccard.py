@@ -27,6 +27,9 @@ from tideline.llm.frames import column, keyed, map_texts, stored, table
 from tideline.llm.wordhash import mix, rolling, text_bytes, words
 
 WIDTH = 5
+SKETCH = 16
+# Cost of comparing two sets, in rows shuffled.
+COMPARE = 0.02
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int = WIDTH) -> list[np.ndarray]:
@@ -106,10 +109,18 @@ def _meeting(percent: int, border: int):
     return run
 
 
+def parities(elements: np.ndarray) -> np.ndarray:
+    """Deal a set over ``64 * SKETCH`` bits and keep whether each got an odd
+    number. Two sets differ in at least as many elements as in bits."""
+    dealt = np.bincount((elements % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH)
+    return np.packbits((dealt & 1).astype(np.uint8)).view(np.int64)
+
+
 def _whole_sets(batch: pa.RecordBatch):
+    sets, longs = shingle_sets(batch), pa.list_(pa.int64())
     yield pa.RecordBatch.from_arrays(
-        [column(batch, "name"), pa.array([s.view(np.int64) for s in shingle_sets(batch)], pa.list_(pa.int64()))],
-        names=["name", "elements"])
+        [column(batch, "name"), pa.array([s.view(np.int64) for s in sets], longs),
+         pa.array([parities(s) for s in sets], longs)], names=["name", "elements", "sketch"])
 
 
 def _similar(percent: int):
@@ -125,6 +136,7 @@ def _similar(percent: int):
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    sets = sets.select("name", "elements")
     other = sets.select(F.col("name").alias("other"), F.col("elements").alias("other_elements"))
     return pairs.join(sets, "name").join(other, "other").mapInArrow(_similar(percent), "name long, other long")
 
@@ -133,7 +145,7 @@ def _border(sets: DataFrame) -> int:
     """The size up to which enumerating pairs of elements costs less than
     scanning inverted lists, from one row per power of two."""
     spare = F.size("elements") - F.col("need")
-    scan = F.aggregate(F.slice("seen", 1, spare + 1), F.lit(0).cast("long"), lambda a, x: a + x)
+    scan = F.aggregate(F.slice("seen", 1, spare + 1), F.lit(0.0), lambda a, x: a + 1 + COMPARE * x)
     rows = (sets.groupBy(F.ceil(F.log2("n")).alias("bin"))
             .agg(F.sum((spare + 2) * (spare + 1) / 2), F.sum(scan)).collect())
     costs = {b: sum(e if k <= b else s for k, e, s in rows) for b in range(1, 1 + max((r[0] for r in rows), default=1))}
@@ -164,7 +176,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     holder = named.join(sets.select("name"), "name").groupBy("name").agg(F.min("key").alias("key"))
     whole = stored(map_texts(docs.join(holder, "key").select("name", "text").dropDuplicates(["name"]), _whole_sets,
-                             "name long, elements array<long>"), "whole")
+                             "name long, elements array<long>, sketch array<long>"), "whole")
     meets = stored(sets.drop("seen").mapInArrow(_meeting(percent, _border(sets)),
                                                 "meet long, name long, n int, pairs boolean"), "meets")
 
@@ -175,14 +187,17 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = stored(_confirmed(pairs, whole, percent), "links")
     roots = components(links)
 
-    # Sets that still meet without being connected are compared one by one.
+    # Sets that still meet without being connected are compared one by one,
+    # unless their sketches prove them unlike.
     placed = (meets.join(roots, meets["name"] == roots["node"], "left")
               .select("meet", "name", "n", F.coalesce("root", "name").alias("root")))
     apart = placed.groupBy("meet").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("meet")
-    placed = placed.join(apart, "meet")
-    other = placed.select("meet", *(F.col(c).alias(f"other_{c}") for c in ("name", "n", "root")))
+    placed = placed.join(apart, "meet").join(whole.select("name", "sketch"), "name")
+    other = placed.select("meet", *(F.col(c).alias(f"other_{c}") for c in ("name", "n", "root", "sketch")))
+    unlike = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH))
     rest = (placed.join(other, "meet").where("root < other_root")
             .where(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
+            .where(f"{100 + percent} * ({unlike}) <= {100 - percent} * (n + other_n)")
             .select("name", F.col("other_name").alias("other")).distinct())
     more = stored(_confirmed(rest, whole, percent), "links")
     roots = components(links.union(more))
