@@ -19,7 +19,7 @@ def kafka_options(bootstrap: str, topics: list[str], starting: str = "earliest",
                   group_prefix: str | None = None, committed_only: bool = True) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")`` (or ``read``)."""
     opts = {"kafka.bootstrap.servers": bootstrap, "subscribe": ",".join(topics),
-            "startingOffsets": starting, "failOnDataLoss": "false"}
+            "startingOffsets": starting, "failOnDataLoss": "true"}
     if group_prefix:
         opts["groupIdPrefix"] = group_prefix
     if committed_only:
