@@ -19,7 +19,7 @@ from tideline.sources import topics
 from tideline.streaming import batches as B
 
 
-def run_available(writer, timeout_s: int = 600) -> None:
+def run_available(writer, timeout_s: int | None = None) -> None:
     """Start a configured ``writeStream`` with an available-now trigger and
     wait for it to finish."""
     query = writer.trigger(availableNow=True).start()

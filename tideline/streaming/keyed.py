@@ -74,7 +74,7 @@ class LevelTimers(StatefulProcessor):
 
 
 def run_keyed(readings: DataFrame, root: str, processor: StatefulProcessor | None = None,
-              delay: str = "3 seconds", timeout_s: int = 600,
+              delay: str = "3 seconds", timeout_s: int | None = None,
               record_key: list[str] | None = None) -> None:
     """Run a keyed processor over a readings stream until its input is used up.
 

@@ -75,7 +75,7 @@ class RunningCountJob(RunningJob):
         super().__init__(root, keys, order, [scan.Agg(out, "count", F.lit(1))], keep)
 
 
-def run(source: DataFrame, job: RunningJob, record_key: list[str], timeout_s: int = 600) -> None:
+def run(source: DataFrame, job: RunningJob, record_key: list[str], timeout_s: int | None = None) -> None:
     """Drop redelivered records (checkpointed state), then run ``job``."""
     from tideline.streaming.jobs import run_available
 

@@ -134,7 +134,7 @@ class ClosedWindowJob:
 
 
 def run(spark: SparkSession, source: DataFrame, job: ClosedWindowJob,
-        record_key: list[str], timeout_s: int = 600, replay_horizon: str | None = None) -> None:
+        record_key: list[str], timeout_s: int | None = None, replay_horizon: str | None = None) -> None:
     """Run ``job`` over everything currently in ``source`` and stop.
 
     Redelivered records are dropped first by Spark's stateful
