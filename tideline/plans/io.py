@@ -6,6 +6,8 @@ folder and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,8 +106,9 @@ def generated_table_insert(spark: SparkSession, data_dir: str, seed: int = 42) -
     source = generated_table(spark, data_dir, seed)
     source.createOrReplaceTempView("generated_source")
     location = work_path(spark, "generated-sink")
-    table_sink.declare(spark, "generated_totals", "id INT, total BIGINT", location)
-    spark.sql("INSERT INTO generated_totals "
+    name = f"generated_totals_{uuid4().hex}"
+    table_sink.declare(spark, name, "id INT, total BIGINT", location)
+    spark.sql(f"INSERT INTO {name} "
               "SELECT id, CAST(sum(vc) AS BIGINT) AS total FROM generated_source "
               "WHERE id > 5 GROUP BY id")
     return spark.read.schema("id int, total bigint").parquet(location)
@@ -116,8 +119,9 @@ def insert_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (readings_once(spark, data_dir, ["rec_id", "id", "vc"]).groupBy("id")
               .agg(F.sum("vc").cast("bigint").alias("total")))
     location = work_path(spark, "sensor-totals")
-    table_sink.declare(spark, "sensor_totals", "id STRING, total BIGINT", location)
-    table_sink.insert(totals, "sensor_totals")
+    name = f"sensor_totals_{uuid4().hex}"
+    table_sink.declare(spark, name, "id STRING, total BIGINT", location)
+    table_sink.insert(totals, name)
     return spark.read.schema("id string, total bigint").parquet(location)
 
 
@@ -244,5 +248,7 @@ class ChecksumWriter(custom_sink_mod.RowWriter):
 
 
 def custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading handed to a per-task writer; one receipt per task."""
-    return custom_sink_mod.write_each(readings(spark, data_dir), ChecksumWriter)
+    """Every reading handed to a per-task writer once; one receipt per task."""
+    path = work_path(spark, "receipts")
+    custom_sink_mod.write_each(readings(spark, data_dir), ChecksumWriter).write.parquet(path)
+    return spark.read.schema(custom_sink_mod.RECEIPT).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -31,10 +31,10 @@ def write_each(df: DataFrame, make_writer: Callable[[], RowWriter]) -> DataFrame
     """Lazily hand every row to a fresh writer per task.
 
     Returns one receipt per task (task index, rows written); running it (for
-    example with ``count`` or ``collect``) performs the writes. On a stream,
+    example by storing them) performs the writes, once per action. On a stream,
     use ``writeStream.foreach`` with the same writer.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         writer = make_writer()
         written = 0
@@ -42,7 +42,7 @@ def write_each(df: DataFrame, make_writer: Callable[[], RowWriter]) -> DataFrame
         try:
             if writer.open(task):
                 for batch in batches:
-                    for row in batch.to_dict("records"):
+                    for row in batch.to_pylist():
                         writer.write(row)
                         written += 1
         except BaseException as exc:
@@ -50,6 +50,6 @@ def write_each(df: DataFrame, make_writer: Callable[[], RowWriter]) -> DataFrame
             raise
         finally:
             writer.close(error)
-        yield pd.DataFrame({"task": [task], "rows": [written]})
+        yield pa.record_batch({"task": pa.array([task], pa.int32()), "rows": pa.array([written], pa.int64())})
 
-    return df.mapInPandas(run, RECEIPT)
+    return df.mapInArrow(run, RECEIPT)

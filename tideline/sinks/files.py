@@ -84,7 +84,7 @@ def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:
     files = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
              .text(path).select(F.col("value").alias("line"),
                                 F.col("_metadata.file_path").alias("_f")))
-    bucket = F.url_decode(F.regexp_extract("_f", r"/([^/]+)/[^/]+$", 1))
+    bucket = F.url_decode(F.replace(F.regexp_extract("_f", r"/([^/]+)/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
     return files.select(bucket.alias("bucket"), "line")
 
 

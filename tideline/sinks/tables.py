@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 def declare(spark: SparkSession, name: str, schema_ddl: str, location: str,
             fmt: str = "parquet") -> None:
-    """Create (or replace) a table with a declared schema at ``location``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Create a table with a declared schema at ``location``; fails if the
+    name is taken."""
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING {fmt} LOCATION '{location}'")
 
 

@@ -21,7 +21,7 @@ def scan_text(spark: SparkSession, root: str, stream: bool = False,
         reader = reader.schema("value string")
     df = reader.text(root)
     base = root.rstrip("/")
-    path = F.url_decode(F.col("_metadata.file_path"))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.regexp_replace(path, r"^.*?" + _regex_quote(_strip_scheme(base)) + "/", "")
     return df.select(rel.alias("file"), F.col("value").alias("line"))
 

@@ -7,8 +7,8 @@ the processor with the key's rows of each micro-batch as Arrow batches, so
 no key is held in memory beyond one micro-batch.
 
 ``LevelTimers`` is an example processor: per sensor it counts readings in
-(arrival, record id) order and keeps an event-time inactivity timer 5 s
-after the sensor's latest reading; a timer emits a row when the watermark
+(arrival, record id) order and keeps an inactivity timer 5 s after the
+arrival of the sensor's latest reading; a timer emits a row when the watermark
 passes it.
 """
 
@@ -34,7 +34,7 @@ class LevelTimers(StatefulProcessor):
     """Count readings per sensor and keep an inactivity timer per sensor.
 
     Each reading row carries the sensor's count so far, in (arrival, record
-    id) order. The sensor's timer stands 5 s of event time after its latest
+    id) order. The sensor's timer stands 5 s after the arrival of its latest
     reading; it is moved (one delete and one register) only when that
     deadline advances, and emits a ``timer`` row once the watermark passes
     it. Rows of a micro-batch are handled as one pandas frame per sensor.
@@ -51,7 +51,7 @@ class LevelTimers(StatefulProcessor):
         n, due = self.state.get() if self.state.exists() else (0, None)
         batch = pd.concat(list(rows), ignore_index=True).sort_values(["arrival", "rec_id"])
         counts = n + pd.RangeIndex(1, len(batch) + 1)
-        latest_due = int(batch["ts"].max()) * 1000 + self.after_ms
+        latest_due = int(batch["arrival_ms"].max()) + self.after_ms
         if due is None or latest_due > due:
             if due is not None:
                 self.handle.deleteTimer(due)
@@ -79,14 +79,17 @@ def run_keyed(readings: DataFrame, root: str, processor: StatefulProcessor | Non
     """Run a keyed processor over a readings stream until its input is used up.
 
     Redelivered copies (equal ``record_key``, default ``rec_id``) are dropped
-    before the processor sees them, so each record is counted once.
+    before the processor sees them, so each record is counted once. Time is
+    that of ``arrival``, in which a feed delivers its rows: a reading with an
+    old device time is not late. Rows that arrive over ``delay`` out of order
+    are.
     """
     from tideline.streaming.jobs import run_available
 
     spark = readings.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     distinct = readings.dropDuplicates(record_key or ["rec_id"])
-    timed = distinct.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    timed = distinct.withColumn("arrival_ms", F.unix_millis("arrival")).withWatermark("arrival", delay)
     out = timed.groupBy("id").transformWithStateInPandas(
         statefulProcessor=processor or LevelTimers(), outputStructType=KEYED_OUTPUT,
         outputMode="Append", timeMode="EventTime")
