@@ -10,7 +10,8 @@ few of whose elements occur elsewhere. What is left is joined by size:
 * large sets are heavy: they scan the inverted lists of single elements.
 
 The boundary between the two is where the total cost is lowest. Whatever
-meets is confirmed on the whole sets.
+meets is confirmed on the whole sets. Sets that meet many unlike ones, by a
+passage that they share for instance, meet again by all their elements.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ WIDTH = 5
 SKETCH = 16
 # Cost of comparing two sets, in rows shuffled.
 COMPARE = 0.02
+# Times that unconnected sets are compared with a single one of each meeting.
+LEADS = 2
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int = WIDTH) -> list[np.ndarray]:
@@ -152,6 +155,41 @@ def _border(sets: DataFrame) -> int:
     return 1 << min(costs, key=costs.get)
 
 
+def _ranked(rows: DataFrame, need: str) -> DataFrame:
+    """Sets with at least ``need`` shared elements, these from the rarest on."""
+    ranked = F.array_sort(F.collect_set(F.struct("seen", "element")))
+    return (rows.groupBy("name", "n").agg(ranked.alias("ranked"))
+            .select("name", "n", F.col("ranked.element").alias("elements"), F.col("ranked.seen").alias("seen"),
+                    F.expr(need).cast("int").alias("need")).where("size(elements) >= need"))
+
+
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
+    return stored(sets.drop("seen").mapInArrow(_meeting(percent, _border(sets)),
+                                               "meet long, name long, n int, pairs boolean"), "meets")
+
+
+def _apart(meets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The meetings whose sets are not all connected, with their roots.
+    ``main`` is the root that most sets of a meeting have."""
+    placed = (meets.join(roots, meets["name"] == roots["node"], "left")
+              .select("meet", "name", "n", F.coalesce("root", "name").alias("root")))
+    apart = (placed.groupBy("meet", "root").agg(F.count("*").alias("sets")).groupBy("meet")
+             .agg(F.max(F.struct("sets", "root")).alias("top"), F.count("*").alias("roots"))
+             .where("roots > 1").select("meet", F.col("top.root").alias("main")))
+    return placed.join(apart, "meet")
+
+
+def _maybe_alike(placed: DataFrame, other: DataFrame, percent: int) -> DataFrame:
+    """Pairs that meet unconnected, without those that size or sketch prove
+    unlike. One set of such a pair is outside the meeting's main root, so only
+    these sets look for others."""
+    unlike = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH))
+    return (placed.where("root != main").join(other, "meet").where("root != other_root")
+            .where(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
+            .where(f"{100 + percent} * ({unlike}) <= {100 - percent} * (n + other_n)")
+            .select(F.least("name", "other_name").alias("name"), F.greatest("name", "other_name").alias("other")).distinct())
+
+
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """One row per document: ``key`` (hash of id and text), ``doc_id``,
     ``n_shingles``, ``group`` (null without words) and ``component_id``, the
@@ -168,17 +206,11 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     first = map_texts(docs, _first_elements(percent), "element long, name long, n int")
     shared = (first.groupBy("element").agg(F.min("name").alias("low"), F.max("name").alias("high"), F.count("*").alias("seen"))
               .where("low < high").select("element", "seen"))
-    need = F.expr(f"2 + (ceil({percent} * n / 100) div 10)")
-    ranked = F.array_sort(F.collect_set(F.struct("seen", "element")))
-    sets = stored(first.join(shared, "element").groupBy("name", "n").agg(ranked.alias("ranked"))
-                  .select("name", "n", F.col("ranked.element").alias("elements"), F.col("ranked.seen").alias("seen"),
-                          need.cast("int").alias("need")).where("size(elements) >= need"), "shared")
-
+    sets = stored(_ranked(first.join(shared, "element"), f"2 + (ceil({percent} * n / 100) div 10)"), "shared")
     holder = named.join(sets.select("name"), "name").groupBy("name").agg(F.min("key").alias("key"))
     whole = stored(map_texts(docs.join(holder, "key").select("name", "text").dropDuplicates(["name"]), _whole_sets,
                              "name long, elements array<long>, sketch array<long>"), "whole")
-    meets = stored(sets.drop("seen").mapInArrow(_meeting(percent, _border(sets)),
-                                                "meet long, name long, n int, pairs boolean"), "meets")
+    meets = _meetings(sets, percent)
 
     # Every set is first compared with one other that it meets.
     lead = (meets.groupBy("meet").agg(F.min("name").alias("other"), F.max("name").alias("high"))
@@ -187,20 +219,26 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = stored(_confirmed(pairs, whole, percent), "links")
     roots = components(links)
 
-    # Sets that still meet without being connected are compared one by one,
-    # unless their sketches prove them unlike.
-    placed = (meets.join(roots, meets["name"] == roots["node"], "left")
-              .select("meet", "name", "n", F.coalesce("root", "name").alias("root")))
-    apart = placed.groupBy("meet").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("meet")
-    placed = placed.join(apart, "meet").join(whole.select("name", "sketch"), "name")
-    other = placed.select("meet", *(F.col(c).alias(f"other_{c}") for c in ("name", "n", "root", "sketch")))
-    unlike = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH))
-    rest = (placed.join(other, "meet").where("root < other_root")
-            .where(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
-            .where(f"{100 + percent} * ({unlike}) <= {100 - percent} * (n + other_n)")
-            .select("name", F.col("other_name").alias("other")).distinct())
-    more = stored(_confirmed(rest, whole, percent), "links")
-    roots = components(links.union(more))
+    # Those that still meet without being connected meet again by the rarest
+    # elements of their whole sets.
+    left = _apart(meets, roots).select("name").distinct()
+    rows = whole.join(left, "name").select("name", F.size("elements").alias("n"), F.explode("elements").alias("element"))
+    shared = rows.groupBy("element").agg(F.count("*").alias("seen")).where("seen > 1")
+    meets = _meetings(stored(_ranked(rows.join(shared, "element"), f"ceil({percent} * n / 100)"), "shared"), percent)
+
+    # They are compared with one set of each meeting, a new one every time,
+    # which unites large groups. The few that are left are compared one by one.
+    for turn in range(LEADS + 1):
+        placed = stored(_apart(meets, roots).join(whole.select("name", "sketch"), "name"), "apart")
+        other = placed.select("meet", "main", *(F.col(c).alias(f"other_{c}") for c in ("name", "n", "root", "sketch")))
+        if turn < LEADS:
+            draw = F.struct(F.col("main") != F.col("other_root"), F.xxhash64(F.lit(turn), "other_name"),
+                            *(c for c in other.columns if c not in ("meet", "main")))
+            other = other.groupBy("meet").agg(F.min(draw).alias("lead")).select("meet", "lead.*")
+        else:
+            other = other.drop("main")
+        links = stored(links.union(_confirmed(_maybe_alike(placed, other, percent), whole, percent)), "links")
+        roots = components(links)
 
     joined = (named.join(roots, named["name"] == roots["node"], "left")
               .select("key", "doc_id", "n_shingles", F.coalesce("root", "name").alias("root")))
