@@ -162,6 +162,30 @@ def test_banding_finds_nearly_all_similar_lines():
     assert found >= 0.97 * total
 
 
+def test_similar_lines_are_found_among_many_of_one_template(spark):
+    """Lines of a template are alike, but only a line and its near copy reach
+    the threshold. The lines are made up."""
+    import random
+    rng = random.Random(5)
+    frame = "".join(rng.choices("abcdefghij ", k=160))
+    texts = []
+    for i in range(120):
+        one = frame[:80] + "".join(rng.choices("klmnopqrst", k=16)) + frame[80:]
+        texts += [(i, one), (1000 + i, one[:-3] + "#" + one[-2:])]
+    texts += [(2000, "-" * 9), (2001, "-" * 12)]
+    first = {i: i for i, _ in texts}
+    for i, a in texts:
+        for j, b in texts:
+            if i < j and first[i] != first[j] and lines.jaccard(a, b) >= 0.8:
+                low, high = sorted((first[i], first[j]))
+                first = {k: low if f == high else f for k, f in first.items()}
+    want = {i for i, f in first.items() if f != i}
+    assert {*range(1000, 1120), 2001} <= want
+    assert len(set(first.values())) > 100
+    got = lines.dedupe_lines(spark.createDataFrame(texts, "doc_id long, text string").repartition(6)).collect()
+    assert {r["row"]["doc_id"] for r in got if r["n_removed"]} == want
+
+
 def test_mixing_meets_its_limits(spark, docs, empty):
     sizes = {"big": 400, "mid": 100, "small": 20}
     data = [(i, "w " * 10, s) for s, n in sizes.items() for i in range(n)]

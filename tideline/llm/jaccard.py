@@ -33,6 +33,7 @@ SKETCH = 16
 COMPARE = 0.02
 # Times that unconnected sets are compared with a single one of each meeting.
 LEADS = 2
+WHOLE = "name long, elements array<long>, sketch array<long>"
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int = WIDTH) -> list[np.ndarray]:
@@ -87,7 +88,8 @@ def _first_elements(percent: int):
 
 def _meeting(percent: int, border: int):
     """Keys under which a set meets others: pairs of elements if it is light,
-    single ones if it is heavy or may be similar to a heavy one."""
+    single ones if it is heavy, may be similar to a heavy one or need share
+    no more than one."""
     def run(batches):
         for batch in batches:
             keys, names, sizes, light = [], [], [], []
@@ -101,7 +103,7 @@ def _meeting(percent: int, border: int):
                     light.append(np.ones(len(keys[-1]), dtype=bool))
                     names.append(np.full(len(keys[-1]), name))
                     sizes.append(np.full(len(keys[-1]), n, dtype=np.int32))
-                if 100 * n >= percent * border:
+                if 100 * n >= percent * border or need < 2:
                     keys.append(np.array(elements[:spare + 1], dtype=np.int64).view(np.uint64))
                     light.append(np.zeros(len(keys[-1]), dtype=bool))
                     names.append(np.full(len(keys[-1]), name))
@@ -119,11 +121,16 @@ def parities(elements: np.ndarray) -> np.ndarray:
     return np.packbits((dealt & 1).astype(np.uint8)).view(np.int64)
 
 
+def whole_sets(name: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows of ``WHOLE``: sets with all their elements and a sketch of them."""
+    longs = pa.list_(pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [name, pa.array([s.view(np.int64) for s in sets], longs), pa.array([parities(s) for s in sets], longs)],
+        names=["name", "elements", "sketch"])
+
+
 def _whole_sets(batch: pa.RecordBatch):
-    sets, longs = shingle_sets(batch), pa.list_(pa.int64())
-    yield pa.RecordBatch.from_arrays(
-        [column(batch, "name"), pa.array([s.view(np.int64) for s in sets], longs),
-         pa.array([parities(s) for s in sets], longs)], names=["name", "elements", "sketch"])
+    yield whole_sets(column(batch, "name"), shingle_sets(batch))
 
 
 def _similar(percent: int):
@@ -190,6 +197,30 @@ def _maybe_alike(placed: DataFrame, other: DataFrame, percent: int) -> DataFrame
             .select(F.least("name", "other_name").alias("name"), F.greatest("name", "other_name").alias("other")).distinct())
 
 
+def unite(left: DataFrame, whole: DataFrame, links: DataFrame, roots: DataFrame, percent: float) -> DataFrame:
+    """The components ``roots`` of ``links`` after all links between the sets
+    ``left`` too. These are rows of ``whole``; they meet by the rarest
+    elements of their whole sets, so no link between components is missed."""
+    rows = left.select("name", F.size("elements").alias("n"), F.explode("elements").alias("element"))
+    shared = rows.groupBy("element").agg(F.count("*").alias("seen")).where("seen > 1")
+    meets = _meetings(stored(_ranked(rows.join(shared, "element"), f"ceil({percent} * n / 100)"), "shared"), percent)
+
+    # They are compared with one set of each meeting, a new one every time,
+    # which unites large groups. The few that are left are compared one by one.
+    for turn in range(LEADS + 1):
+        placed = stored(_apart(meets, roots).join(whole.select("name", "sketch"), "name"), "apart")
+        other = placed.select("meet", "main", *(F.col(c).alias(f"other_{c}") for c in ("name", "n", "root", "sketch")))
+        if turn < LEADS:
+            draw = F.struct(F.col("main") != F.col("other_root"), F.xxhash64(F.lit(turn), "other_name"),
+                            *(c for c in other.columns if c not in ("meet", "main")))
+            other = other.groupBy("meet").agg(F.min(draw).alias("lead")).select("meet", "lead.*")
+        else:
+            other = other.drop("main")
+        links = stored(links.union(_confirmed(_maybe_alike(placed, other, percent), whole, percent)), "links")
+        roots = components(links)
+    return roots
+
+
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """One row per document: ``key`` (hash of id and text), ``doc_id``,
     ``n_shingles``, ``group`` (null without words) and ``component_id``, the
@@ -209,7 +240,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = stored(_ranked(first.join(shared, "element"), f"2 + (ceil({percent} * n / 100) div 10)"), "shared")
     holder = named.join(sets.select("name"), "name").groupBy("name").agg(F.min("key").alias("key"))
     whole = stored(map_texts(docs.join(holder, "key").select("name", "text").dropDuplicates(["name"]), _whole_sets,
-                             "name long, elements array<long>, sketch array<long>"), "whole")
+                             WHOLE), "whole")
     meets = _meetings(sets, percent)
 
     # Every set is first compared with one other that it meets.
@@ -219,26 +250,9 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = stored(_confirmed(pairs, whole, percent), "links")
     roots = components(links)
 
-    # Those that still meet without being connected meet again by the rarest
-    # elements of their whole sets.
+    # Those that still meet without being connected meet again.
     left = _apart(meets, roots).select("name").distinct()
-    rows = whole.join(left, "name").select("name", F.size("elements").alias("n"), F.explode("elements").alias("element"))
-    shared = rows.groupBy("element").agg(F.count("*").alias("seen")).where("seen > 1")
-    meets = _meetings(stored(_ranked(rows.join(shared, "element"), f"ceil({percent} * n / 100)"), "shared"), percent)
-
-    # They are compared with one set of each meeting, a new one every time,
-    # which unites large groups. The few that are left are compared one by one.
-    for turn in range(LEADS + 1):
-        placed = stored(_apart(meets, roots).join(whole.select("name", "sketch"), "name"), "apart")
-        other = placed.select("meet", "main", *(F.col(c).alias(f"other_{c}") for c in ("name", "n", "root", "sketch")))
-        if turn < LEADS:
-            draw = F.struct(F.col("main") != F.col("other_root"), F.xxhash64(F.lit(turn), "other_name"),
-                            *(c for c in other.columns if c not in ("meet", "main")))
-            other = other.groupBy("meet").agg(F.min(draw).alias("lead")).select("meet", "lead.*")
-        else:
-            other = other.drop("main")
-        links = stored(links.union(_confirmed(_maybe_alike(placed, other, percent), whole, percent)), "links")
-        roots = components(links)
+    roots = unite(whole.join(left, "name"), whole, links, roots, percent)
 
     joined = (named.join(roots, named["name"] == roots["node"], "left")
               .select("key", "doc_id", "n_shingles", F.coalesce("root", "name").alias("root")))

@@ -3,7 +3,10 @@
 Lines are compared by their character shingles. One pass hashes a line's
 shingles into the bins of a MinHash signature; lines that agree on a band of
 it become candidates, exact Jaccard similarity confirms them, and union-find
-joins what is linked. Of each component one line stays, where it occurs first.
+joins what is linked. A line is first compared with one other of each band;
+lines of a band that this leaves apart, as those of one template, are then
+joined by their whole sets. Of each component one line stays, where it occurs
+first.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm.components import components
 from tideline.llm.frames import column, keyed, map_texts, stored, table
+from tideline.llm.jaccard import WHOLE, unite, whole_sets
 from tideline.llm.wordhash import mix, rolling, span_hashes, text_bytes
 
 SHINGLE = 8
@@ -39,9 +43,9 @@ def split_lines(raw: np.ndarray, bounds: np.ndarray):
     return text[some], number[some], start[some], end[some]
 
 
-def signatures(lines: list[str], bins: int = BANDS * ROWS) -> np.ndarray:
-    """One-permutation MinHash: a row of ``bins`` minima per line. Empty bins
-    borrow from the next full one. Lines shorter than a shingle are one."""
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle and the number of its line. Lines shorter
+    than a shingle are one."""
     sizes = np.array([len(line) for line in lines])
     points = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     points = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
@@ -53,7 +57,13 @@ def signatures(lines: list[str], bins: int = BANDS * ROWS) -> np.ndarray:
     short = np.flatnonzero(sizes < SHINGLE)
     own = mix(np.add.reduceat(points * (np.arange(len(points), dtype=np.uint64) - np.repeat(
         starts[:-1], sizes).astype(np.uint64) + np.uint64(1)), starts[:-1])[short]) if len(short) else hashes[:0]
-    hashes, line = np.concatenate([hashes, own]), np.concatenate([line, short])
+    return np.concatenate([hashes, own]), np.concatenate([line, short])
+
+
+def signatures(lines: list[str], bins: int = BANDS * ROWS) -> np.ndarray:
+    """One-permutation MinHash: a row of ``bins`` minima per line. Empty bins
+    borrow from the next full one."""
+    hashes, line = shingle_hashes(lines)
     none = np.uint64((1 << 64) - 1)
     out = np.full(len(lines) * bins, none, dtype=np.uint64)
     slot = ((hashes >> np.uint64(40)) * np.uint64(bins)) >> np.uint64(24)
@@ -67,7 +77,8 @@ def signatures(lines: list[str], bins: int = BANDS * ROWS) -> np.ndarray:
 
 def _bands(batch: pa.RecordBatch):
     """A row per band of each distinct line. Lines of one batch that share a
-    band are paired here, so a band sends one row for all of them."""
+    band are paired here, so a band sends one row for all of them; the others
+    go elsewhere, by their band and line together."""
     raw, bounds = text_bytes(column(batch, "text"))
     _, _, start, end = split_lines(raw, bounds)
     hashes, at = np.unique(span_hashes(raw, start, end), return_index=True)
@@ -85,7 +96,7 @@ def _bands(batch: pa.RecordBatch):
     head = np.ones(len(bands), dtype=bool)
     head[1:] = bands[1:] != bands[:-1]
     lead = line[np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))]
-    yield table(band=np.where(head, bands, mix(line ^ bands)), line=line,
+    yield table(band=np.where(head, bands, line ^ bands), line=line,
                 other=pa.array(lead.view(np.int64), mask=head))
 
 
@@ -130,6 +141,25 @@ def _confirm(least: float):
     return run
 
 
+def _sets(batch: pa.RecordBatch):
+    texts = column(batch, "text").to_pylist()
+    hashes, line = shingle_hashes(texts)
+    order = np.argsort(line, kind="stable")
+    cuts = np.searchsorted(line[order], np.arange(1, len(texts)))
+    yield whole_sets(column(batch, "line"), [np.unique(s) for s in np.split(hashes[order], cuts)])
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lines of all bands that hold lines not connected and not compared:
+    a band of two has compared them."""
+    members = pairs.select("band", "line").union(pairs.select("band", "other")).distinct()
+    placed = members.join(roots, members["line"] == roots["node"], "left").select(
+        "band", "line", F.coalesce("root", "line").alias("root"))
+    bands = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+             .where("low < high AND n > 2").select("band"))
+    return placed.join(bands, "band").select("line").distinct()
+
+
 def _drop(batch: pa.RecordBatch):
     out, n_lines, n_removed = [], [], []
     for text, drop in zip(column(batch, "text").to_pylist(), column(batch, "drop").to_pylist(), strict=True):
@@ -159,8 +189,9 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     docs = keyed(docs, id_col, text_col)
     bands = map_texts(docs, _bands, "band long, line long, other long")
     first = F.min("line").over(Window.partitionBy("band"))
-    pairs = stored(bands.select("line", F.coalesce("other", first).alias("other"))
-                   .where("line != other").distinct(), "pairs")
+    band = F.when(F.col("other").isNull(), F.col("band")).otherwise(F.col("band").bitwiseXOR(F.col("line")))
+    pairs = stored(bands.select(band.alias("band"), "line", F.coalesce("other", first).alias("other"))
+                   .where("line != other"), "pairs")
     lines = stored(map_texts(docs, _lines, "line long, key long, doc_id long, number int"), "lines")
 
     asked = pairs.select("line").union(pairs.select("other")).distinct()
@@ -168,9 +199,12 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = stored(map_texts(docs.join(
         holder.groupBy("key").agg(F.collect_list("line").alias("lines")), "key").select("text", "lines"),
         _wanted, "line long, text string").dropDuplicates(["line"]), "texts")
-    near = (pairs.join(texts, "line").join(texts.select(F.col("line").alias("other"), F.col("text").alias("other_text")),
-                                           "other").mapInArrow(_confirm(least), "line long, other long"))
-    roots = components(near)
+    other = texts.select(F.col("line").alias("other"), F.col("text").alias("other_text"))
+    links = stored(pairs.select("line", "other").distinct().join(texts, "line").join(other, "other")
+                   .mapInArrow(_confirm(least), "line long, other long"), "links")
+    roots = components(links)
+    left = stored(map_texts(texts.join(_apart(pairs, roots), "line"), _sets, WHOLE), "whole")
+    roots = unite(left, left, links, roots, round(100 * least, 6))
 
     placed = (lines.join(roots, lines["line"] == roots["node"], "left")
               .select("key", "doc_id", "number", F.coalesce("root", "line").alias("root")))
