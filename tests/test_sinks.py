@@ -40,3 +40,23 @@ def test_file_names_with_plus_and_percent(spark, tmp_path):
     for name in ("a+b.txt", "50%.txt", "c d.txt"):
         (tmp_path / name).write_text("x\n")
     assert {r["file"] for r in scan_text(spark, str(tmp_path)).collect()} == {"a+b.txt", "50%.txt", "c d.txt"}
+
+
+def test_late_rows_of_the_interval_join_are_written(spark, small_dir):
+    from tideline.plans import lateness
+    from tideline.plans.common import pulses_once, readings_once
+    from tideline.session import work_path
+
+    out = work_path(spark, "test-late")
+    lateness.interval_join_late(spark, small_dir, out)
+    rows = [(r.arrival, 0, r.rec_id, r.ts) for r in readings_once(spark, small_dir, ["rec_id", "ts", "arrival"]).collect()]
+    rows += [(r.arrival, 1, r.pulse_id, r.ts) for r in pulses_once(spark, small_dir, ["pulse_id", "ts", "arrival"]).collect()]
+    late, top = [[], []], [None, None]
+    for _, side, rid, ts in sorted(rows):
+        if None not in top and ts * 1000 < min(top) * 1000 - 3001:
+            late[side].append(rid)
+        top[side] = ts if top[side] is None else max(top[side], ts)
+    assert late[0] and late[1]
+    for name, column, want in (("readings", "rec_id", late[0]), ("pulses", "pulse_id", late[1])):
+        got = spark.read.parquet(f"{out}/output={name}")
+        assert sorted(r[0] for r in got.select(column).collect()) == sorted(want)

@@ -11,6 +11,8 @@ from tideline.operators.ranking import rank_counts
 from tideline.plans.common import (PULSES_ONCE_SQL, READINGS_ONCE_SQL,
                                    arrival_order, pulses_once, readings,
                                    readings_by_chunk, readings_once)
+from tideline.session import work_path
+from tideline.sinks import files
 
 DELAY_MS = 3000
 def _event_ms():
@@ -181,9 +183,17 @@ def interval_join_late_outputs(spark: SparkSession, data_dir: str, bound_s: int
     return pairs, late_r, late_p
 
 
-def interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joined pairs of non-late readings and pulses."""
-    return interval_join_late_outputs(spark, data_dir)[0]
+def interval_join_late(spark: SparkSession, data_dir: str, late_dir: str | None = None) -> DataFrame:
+    """The joined pairs of non-late readings and pulses.
+
+    Late rows are written in one pass to ``late_dir`` (by default a fresh work
+    folder): readings to ``output=readings``, pulses to ``output=pulses``.
+    """
+    pairs, late_r, late_p = interval_join_late_outputs(spark, data_dir)
+    late = late_r.withColumn("output", F.lit("readings")).unionByName(
+        late_p.withColumn("output", F.lit("pulses")), allowMissingColumns=True)
+    files.write_partitioned(late, late_dir or work_path(spark, "late"), "output")
+    return pairs
 
 
 INTERVAL_JOIN_LATE_SQL = f"""
