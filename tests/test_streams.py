@@ -196,3 +196,27 @@ def test_connection_options_come_from_the_caller():
     # made-up connection details for the test
     j = jdbc.jdbc_options("jdbc:example://db/test", "ws", user="u", password="p")
     assert j["batchsize"] == "100" and j["dbtable"] == "ws" and j["user"] == "u"
+
+
+def test_alerts_wait_for_rules_that_come_after_the_readings(spark):
+    root = work_path(spark, "test-alerts")
+    at = "timestamp_seconds({})".format
+
+    def run(name, readings, rules):
+        for kind, rows, names in (("readings", readings, "rec_id long, id string, vc int, s long"),
+                                  ("rules", rules, "update_id long, threshold int, s long")):
+            (spark.createDataFrame(rows, names).withColumn("arrival", F.expr(at("s"))).drop("s")
+             .coalesce(1).write.parquet(f"{root}/{kind}-source/{name}"))
+        jobs.threshold_alerts(
+            spark.readStream.schema(jobs.HELD).parquet(f"{root}/readings-source/*/*.parquet"),
+            spark.readStream.schema(jobs.RULES).parquet(f"{root}/rules-source/*/*.parquet"), root)
+        return {(r.rec_id, r.threshold) for r in jobs.alerts_result(spark, root).collect()}
+
+    readings = [(1, "a", 5, 10), (2, "a", 5, 20), (3, "b", 50, 30), (4, "b", 50, 40)]
+    assert run("a", readings, []) == set()
+    assert run("b", readings[:1], [(1, 9, 15), (2, 20, 25)]) == {(1, 0)}
+    jobs.close_alerts(spark, root)
+    assert {r.rec_id for r in jobs.alerts_result(spark, root).collect()} == {1, 3, 4}
+    assert run("c", [], [(3, 60, 35), (4, 0, 50)]) == {(1, 0), (3, 20)}
+    jobs.close_alerts(spark, root)
+    assert jobs.alerts_result(spark, root).count() == 2

@@ -119,45 +119,73 @@ ALERTS = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("vc", T.IntegerType()),
     T.StructField("threshold", T.IntegerType())])
 RULES = "update_id bigint, arrival timestamp, threshold int"
+HELD = "rec_id bigint, id string, vc int, arrival timestamp"
 
 
-def collect_rules(rules: DataFrame, root: str) -> None:
-    """Append control updates to the rule table (exactly once, checkpointed)."""
-    run_available(rules.select("update_id", "arrival", "threshold").writeStream.format("parquet")
-                  .option("path", f"{root}/rules").option("checkpointLocation", f"{root}/rules-checkpoint"))
+def _alerts(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    chunker = joins.time_chunker(rows, F.unix_micros("arrival"))
+    j = joins.asof_latest(rows, rules, [], F.unix_micros("arrival"), F.unix_micros("arrival"),
+                          F.col("rec_id"), F.col("update_id"), {"threshold": F.col("threshold")},
+                          chunk_of=chunker)
+    return (j.withColumn("threshold", F.coalesce("threshold", F.lit(0)))
+            .where(F.col("vc") > F.col("threshold"))
+            .select(F.encode("id", "UTF-8").alias("key"), "rec_id", "id", "vc", "threshold"))
 
 
-def threshold_alerts(readings: DataFrame, root: str, replay_horizon: str | None = None) -> None:
+def _rules(spark: SparkSession, root: str) -> DataFrame:
+    return B.read_all(spark, f"{root}/rules", RULES).dropDuplicates(["update_id"])
+
+
+def threshold_alerts(readings: DataFrame, rules: DataFrame, root: str, replay_horizon: str | None = None) -> None:
     """Alert on readings above the threshold in force at their arrival.
 
-    Each micro-batch reads the rule table as committed so far (it is small:
-    one row per control update) and attaches to each reading the latest
-    update at or before its arrival, 0 before any. Alerts are written per
-    batch id with the sensor id as message key, so a restarted batch
-    rewrites the same alerts and no alert repeats.
+    Control updates and readings are one stream with one checkpoint. The
+    threshold of a reading is that of the latest update at or before its
+    arrival, 0 before any. Updates come in order of arrival, so a reading is
+    held until one with a later arrival is there; ``close_alerts`` delivers
+    what is held when no more updates come. Updates, held readings and alerts
+    are kept by batch id, so a restarted batch rewrites the same alerts and no
+    alert repeats. The sensor id is the message key.
     """
     if replay_horizon:
         distinct = readings.withWatermark("arrival", replay_horizon).dropDuplicatesWithinWatermark(["rec_id"])
     else:
         distinct = readings.dropDuplicates(["rec_id"])
     spark = readings.sparkSession
+    both = distinct.select("rec_id", "id", "vc", "arrival").unionByName(
+        rules.select("update_id", "arrival", "threshold"), allowMissingColumns=True)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        rules = spark.read.schema(RULES).parquet(f"{root}/rules")
-        rows = batch.select("rec_id", "id", "vc", "arrival")
-        chunker = joins.time_chunker(rows, F.unix_micros("arrival"))
-        j = joins.asof_latest(rows, rules, [], F.unix_micros("arrival"), F.unix_micros("arrival"),
-                              F.col("rec_id"), F.col("update_id"), {"threshold": F.col("threshold")},
-                              chunk_of=chunker)
-        alerts = (j.withColumn("threshold", F.coalesce("threshold", F.lit(0)))
-                  .where(F.col("vc") > F.col("threshold"))
-                  .select(F.encode("id", "UTF-8").alias("key"), "rec_id", "id", "vc", "threshold"))
-        B.write_batch(alerts, f"{root}/alerts", batch_id)
-
-    run_available(distinct.writeStream.foreachBatch(deliver)
+        batch = batch.persist()
+        try:
+            B.write_batch(batch.where("update_id IS NOT NULL").select("update_id", "arrival", "threshold"),
+                          f"{root}/rules", batch_id)
+            rows = batch.where("update_id IS NULL").select("rec_id", "id", "vc", "arrival")
+            held = B.latest_before(spark, f"{root}/held", batch_id, HELD)
+            rows = rows if held is None else rows.unionByName(held)
+            known = _rules(spark, root)
+            passed = F.coalesce(F.col("arrival") < F.lit(known.agg(F.max("arrival")).first()[0]), F.lit(False))
+            B.write_batch(_alerts(rows.where(passed), known), f"{root}/alerts", batch_id)
+            B.write_batch(rows.where(~passed), f"{root}/held", batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(both.writeStream.foreachBatch(deliver)
                   .option("checkpointLocation", f"{root}/checkpoint"))
 
 
+def close_alerts(spark: SparkSession, root: str) -> None:
+    """Deliver the alerts of held readings once the updates have ended.
+
+    They take the place of the next batch: if the job is resumed after all,
+    that batch decides on the held readings anew and replaces them.
+    """
+    done = B.committed_batches(spark, f"{root}/held")
+    if done:
+        held = B.latest_before(spark, f"{root}/held", done[-1] + 1, HELD)
+        B.write_batch(_alerts(held, _rules(spark, root)), f"{root}/alerts", done[-1] + 1)
+
+
 def alerts_result(spark: SparkSession, root: str) -> DataFrame:
     return B.read_all(spark, f"{root}/alerts", ALERTS)
 
