@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import (jaccard, language, lines, mixing, neighbours, packing, quality, repeats, tokencount,
-                          toxicity)
+from tideline.llm import (contamination, jaccard, language, lines, manifest, mixing, neighbours, packing, quality,
+                          repeats, tokencount, toxicity, whitening)
 from tideline.tables import load
 
 
@@ -75,3 +75,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity.score_toxicity(docs, model)
     return scores.select("doc_id", (_part(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
+def vector_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the 32 main components, a row for each."""
+    found = whitening.whiten(load(spark, data_dir, "embeddings"))
+    one = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "at")
+    return found.select("vec_id", "n", "deviation", "identity_error", one).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "at.whitened", "at.explained", "identity_error")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of all documents and a proof for each. A seventh of
+    them is presented with a wrong length, which the proof must show."""
+    presented = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.col("n_chars") + 1)
+    found = manifest.prove(load(spark, data_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                           {"n_chars": F.coalesce(presented, "n_chars")})
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of ten words that documents share with the benchmark items."""
+    found = contamination.find_items(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", names), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

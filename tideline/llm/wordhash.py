@@ -41,6 +41,8 @@ _STOP = np.zeros(256, dtype=bool)
 _STOP[[ord(","), ord(".")]] = True
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
+_DIGIT = np.zeros(256, dtype=bool)
+_DIGIT[48:58] = True
 _WIDE = np.arange(256) >= 128
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _LOWER = _BYTES.copy()
@@ -63,15 +65,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def words(raw: np.ndarray, bounds: np.ndarray, lower: bool = False, letters: bool = False) \
+def words(raw: np.ndarray, bounds: np.ndarray, lower: bool = False, letters: bool = False, digits: bool = False) \
         -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of every word, and each text's first word.
 
-    With ``letters``, ASCII digits and punctuation separate words too.
+    With ``letters``, ASCII digits and punctuation separate words too; with
+    ``digits`` as well, only punctuation does.
     The last array has one entry more than there are texts, so the words of
     text ``i`` are ``first[i]:first[i + 1]``.
     """
-    inside = (_LETTER | _WIDE)[raw] if letters else ~_SPACE[raw]
+    inside = (_LETTER | _WIDE | (_DIGIT & digits))[raw] if letters else ~_SPACE[raw]
     edge = np.empty(len(raw) + 1, dtype=bool)
     edge[0] = edge[-1] = True
     if len(raw):
