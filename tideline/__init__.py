@@ -18,15 +18,4 @@ Subpackages:
 - ``plans``      the named jobs over the sensor tables, one function per job
 """
 
-import sys
-
 __version__ = "0.1.0"
-
-# Functions handed to Python tasks (mapInPandas, applyInPandas, foreach
-# writers) are shipped by value, so executors need no installed copy.
-try:
-    from pyspark import cloudpickle as _cloudpickle
-
-    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, AttributeError, ValueError):
-    pass
