@@ -50,3 +50,11 @@ def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{root}/batch={b}" for b in batches])
+
+
+def forget(spark: SparkSession, root: str, batch_ids: list[int]) -> None:
+    """Delete the folders of batches that no later batch reads. Callers name
+    only batches that they wrote themselves."""
+    for batch_id in batch_ids:
+        _, path, fs = _fs(spark, f"{root}/batch={batch_id}")
+        fs.delete(path, True)
