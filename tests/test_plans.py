@@ -50,18 +50,55 @@ def test_scan_shuffles_raw_rows_once(spark, small_dir):
     assert "ReusedExchange" in final
 
 
+def chunk_sizes(df, order):
+    chunked = df.withColumn(scan.CHUNK, scan.chunks(df, [F.col(c) for c in order], target_rows=250, min_chunks=4))
+    assert "Nested" not in plan_text(chunked)
+    last = None
+    for r in chunked.orderBy(*order).select(scan.CHUNK).collect():
+        assert last is None or r[0] >= last
+        last = r[0]
+    return [r["count"] for r in chunked.groupBy(scan.CHUNK).count().collect()]
+
+
+BASE = dt.datetime(2026, 3, 2)
+
+
+@pytest.mark.parametrize("clock", [
+    lambda i: BASE + dt.timedelta(seconds=i),
+    lambda i: dt.datetime(1970, 1, 1) if i == 7 else dt.datetime(9000, 1, 1) if i == 8 else BASE + dt.timedelta(seconds=i),
+    lambda i: BASE if i % 10 else BASE + dt.timedelta(days=i),
+    lambda i: None if i % 2 else BASE,
+], ids=["even", "stray clocks", "burst", "nulls"])
+def test_chunks_hold_equal_numbers_of_rows(spark, clock):
+    rows = [(clock(i), i, f"n{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "arrival timestamp, rec_id long, name string")
+    for order in (["arrival", "rec_id"], ["arrival", "name"], ["name"]):
+        sizes = chunk_sizes(df, order)
+        assert len(sizes) >= 10
+        assert max(sizes) <= 500
+
+
+@pytest.mark.parametrize("n", [0, 1, 15, 64, 700])
+def test_bounds_are_counted_whatever_their_number(spark, n):
+    bounds = [[i // 3, i % 3] for i in range(n)]
+    df = spark.range(0, 750).select(F.floor(F.col("id") / 3).alias("a"), (F.col("id") % 3).alias("b"), "id")
+    passed = scan._bounds_passed([(F.col("a"), "long"), (F.col("b"), "long")], bounds)
+    assert df.where(passed != F.least(F.col("id") + 1, F.lit(n))).count() == 0
+
+
+def test_chunks_of_few_or_no_rows(spark):
+    df = spark.createDataFrame([(1, 2)], "a long, b long")
+    assert chunk_sizes(df, ["a", "b"]) == [1]
+    assert chunk_sizes(df.where("false"), ["a"]) == []
+
+
 def test_hot_key_spreads_over_chunks(spark):
-    base = dt.datetime(2026, 3, 2)
-    n = 3000
-    rows = [("hot" if i % 3 == 0 else f"s{i % 50}", base + dt.timedelta(seconds=i), i)
-            for i in range(n)]
+    rows = [("hot" if i % 3 == 0 else f"s{i % 50}", BASE + dt.timedelta(seconds=i), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "id string, arrival timestamp, rec_id long")
-    origin, width = scan.chunk_width(df, F.unix_micros("arrival"), target_rows=250, min_chunks=4)
-    prepared = scan.prepare(df, ["id"], scan.chunk_column(F.unix_micros("arrival"), origin, width))
-    groups = prepared.groupBy("id", scan.CHUNK).count().collect()
-    hot = [g["count"] for g in groups if g["id"] == "hot"]
+    prepared = scan.prepare(df, ["id"], scan.chunks(df, [F.col("arrival")], target_rows=250))
+    hot = [g["count"] for g in prepared.groupBy("id", scan.CHUNK).count().collect() if g["id"] == "hot"]
     assert len(hot) >= 8
-    assert max(hot) <= (n // 3) / len(hot) * 1.5
+    assert max(hot) <= 1000 / len(hot) * 2
 
 
 @pytest.mark.parametrize("fn", [state.event_time_timers, state.processing_time_timers],

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +67,6 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
 def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
                 left_time: Column, right_time: Column, left_tiebreak: Column,
                 right_tiebreak: Column, payload: dict[str, Column],
-                chunk_of: Callable[[Column], Column] | None = None,
                 distinct: bool = False) -> DataFrame:
     """Attach to each left row the latest right row at or before its time.
 
@@ -79,8 +76,7 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
     that order is read at every left row: a chunked prefix scan, so neither
     a busy key nor a large right side lands in one task, and nothing is
     broadcast. ``payload`` maps output names to right-side columns; they are
-    null when no right row qualifies. ``chunk_of`` maps the merged time
-    column to a chunk column. With ``distinct``, exact duplicate rows
+    null when no right row qualifies. With ``distinct``, exact duplicate rows
     (redelivered copies) are dropped inside the scan's partitioning, so the
     inputs need no de-duplication shuffle of their own.
     """
@@ -98,19 +94,12 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
     l = l.withColumn("_right", F.lit(None).cast(r.schema["_right"].dataType))
     r = r.withColumn("_left", F.lit(None).cast(l.schema["_left"].dataType))
     merged = l.unionByName(r)
-    chunk = chunk_of(F.col("_t")) if chunk_of else scan.default_chunk(merged, [F.col("_t")])
+    order = [F.col("_t"), F.col("_side"), F.col("_tb")]
+    chunk = scan.chunks(merged, order)
     if distinct:
         merged = scan.prepare(merged, keys, chunk, distinct=True)
         chunk = F.col(scan.CHUNK)
-    ran = scan.running(merged, keys, [F.col("_t"), F.col("_side"), F.col("_tb")],
-                       [scan.Agg("_latest", "max", F.col("_right"))], chunk)
+    ran = scan.running(merged, keys, order, [scan.Agg("_latest", "max", F.col("_right"))], chunk)
     out = ran.where(F.col("_side") == 1)
     return out.select(*[F.col("_left")[c].alias(c) for c in lcols],
                       *[F.col("_latest")[name].alias(name) for name in payload])
-
-
-def time_chunker(df: DataFrame, time_col: Column,
-                 target_rows: int = 2_000_000) -> Callable[[Column], Column]:
-    """A ``chunk_of`` function for :func:`asof_latest`, sized from ``df``."""
-    origin, width = scan.chunk_width(df, time_col, target_rows)
-    return lambda c: scan.chunk_column(c, origin, width)

@@ -80,8 +80,7 @@ def firings(classified: DataFrame, keys: list[str], order: list[Column], value:
 
 def interval_join_with_late(left: DataFrame, right: DataFrame, keys: list[str],
                             left_id: str, right_id: str, ts: str, clock: str,
-                            lower_s: int, upper_s: int, delay_ms: int = 3000,
-                            chunk_of=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                            lower_s: int, upper_s: int, delay_ms: int = 3000) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Interval join where rows older than the joint watermark are set aside.
 
     Both inputs (same ``keys``, ``ts`` in seconds and ``clock`` columns) are
@@ -99,10 +98,9 @@ def interval_join_with_late(left: DataFrame, right: DataFrame, keys: list[str],
               .unionByName(right.select(F.lit(1).alias("_side"), F.col(right_id).alias("_rid"), *cols)))
     event_ms = F.col(ts) * 1000
     order = [F.col(clock), F.col("_side"), F.col("_rid")]
-    chunk = chunk_of(F.col(clock)) if chunk_of else None
     ran = scan.running(merged, [], order, [
         scan.Agg("_ml", "max", F.when(F.col("_side") == 0, event_ms), exclusive=True),
-        scan.Agg("_mr", "max", F.when(F.col("_side") == 1, event_ms), exclusive=True)], chunk)
+        scan.Agg("_mr", "max", F.when(F.col("_side") == 1, event_ms), exclusive=True)])
     wl, wr = F.col("_ml") - delay_ms - 1, F.col("_mr") - delay_ms - 1
     tagged = ran.withColumn("_late", wl.isNotNull() & wr.isNotNull() & (event_ms < F.least(wl, wr)))
     ok = tagged.where(~F.col("_late"))

@@ -85,7 +85,7 @@ def running_top_k(df: DataFrame, keys: list[str], order: list[Column], value: st
     merged with the in-chunk prefix (at most ``2k`` values per row).
     """
     if chunk is None:
-        chunk = scan.default_chunk(df, order)
+        chunk = scan.chunks(df, order)
     base = df.withColumn(scan.CHUNK, chunk)
     part = list(keys) + [scan.CHUNK]
     v = F.col(value)

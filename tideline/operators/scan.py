@@ -2,8 +2,8 @@
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends all rows of a key to
 one task, so one busy key (or a scan with no key at all) becomes the whole
-job's critical path. Here each key's ordered rows are cut into *chunks* of a
-monotone order column (for example arrival time). The running aggregate is
+job's critical path. Here the ordered rows are cut into *chunks* of about equal
+numbers of rows. The running aggregate is
 computed inside each (key, chunk) with a window function, every chunk's total
 is aggregated into a small summary table, an exclusive prefix over the chunks
 of a key gives each chunk its *carry*, and carry and in-chunk value are
@@ -16,13 +16,18 @@ value at the key's first row; its input must not be null there).
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK = "_chunk"
+MOST_CHUNKS = 20_000
+SAMPLED = 50
+FEW = 40
 
 
 @dataclass(frozen=True)
@@ -73,31 +78,72 @@ def combine(kind: str, carry: Column, within: Column) -> Column:
     raise ValueError(kind)
 
 
-def chunk_width(df: DataFrame, position: Column, target_rows: int = 2_000_000,
-                min_chunks: int | None = None) -> tuple[int, int]:
-    """Pick ``(origin, width)`` for chunks of a numeric order position.
+def _comparable(df: DataFrame, order: list[Column]) -> list[tuple[Column, str]]:
+    """Order columns as numbers or texts without nulls, and their types. They
+    never decrease along the order, which is all that chunks need."""
+    out = []
+    for c, field in zip(order, df.select(*order).schema, strict=True):
+        kind = field.dataType
+        if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+            c = F.unix_micros(c.cast("timestamp"))
+        elif isinstance(kind, T.DateType):
+            c = F.unix_date(c)
+        if isinstance(kind, T.StringType):
+            out.append((F.coalesce(c, F.lit("")), "string"))
+        elif isinstance(kind, (T.FractionalType, T.DecimalType)):
+            out.append((F.coalesce(c.cast("double"), F.lit(float("-inf"))), "double"))
+        else:
+            out.append((F.coalesce(c.cast("long"), F.lit(-1 << 63)), "long"))
+    return out
 
-    One small aggregate job reads the position's range and the row count, and
-    sizes chunks so that each holds about ``target_rows`` rows of the whole
-    input, with at least ``min_chunks`` (default: the default parallelism)
-    chunks so a scan with no key still spreads over the cluster.
-    """
-    spark = df.sparkSession
-    stats = df.select(F.min(position).alias("lo"), F.max(position).alias("hi"),
-                      F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None or n == 0:
-        return 0, 1
-    if min_chunks is None:
-        min_chunks = spark.sparkContext.defaultParallelism
-    chunks = max(min_chunks, math.ceil(n / target_rows), 1)
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / chunks))
-    return int(lo), int(width)
 
+def _at_or_after(place: list[Column], bound: list[Column]) -> Column:
+    out = place[-1] >= bound[-1]
+    for p, b in zip(place[-2::-1], bound[-2::-1], strict=True):
+        out = (p > b) | ((p == b) & out)
+    return out
 
-def chunk_column(position: Column, origin: int, width: int) -> Column:
-    """Chunk number of a position, monotone in the position."""
-    return F.floor((position - F.lit(origin)) / F.lit(width)).cast("bigint")
+
+def _bounds_passed(place: list[tuple[Column, str]], bounds: list[list]) -> Column:
+    """How many of the sorted ``bounds`` are at or before a row's place: a few
+    are compared in generated code, more by binary search."""
+    columns = [c for c, _ in place]
+    if len(bounds) < FEW:
+        passed = F.lit(0)
+        for bound in bounds:
+            values = [F.lit(v).cast(kind) for v, (_, kind) in zip(bound, place, strict=True)]
+            passed = passed + F.when(_at_or_after(columns, values), 1).otherwise(0)
+        return passed
+    lists = [F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+             for values, (_, kind) in zip(zip(*bounds, strict=True), place, strict=True)]
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda low, step: F.when(
+        _at_or_after(columns, [F.get(v, low + step - 1) for v in lists]), low + step).otherwise(low))
+
+
+def chunks(df: DataFrame, order: list[Column], target_rows: int = 2_000_000,
+           min_chunks: int | None = None) -> Column:
+    """The chunk of each row: consecutive stretches of ``order`` with about
+    equal numbers of rows.
+
+    Boundaries are quantiles of a sample of all order columns together, so
+    neither a stray clock nor a burst of rows with one time fills a chunk of
+    its own. There is a chunk per ``target_rows`` rows, at least ``min_chunks``
+    (default: the default parallelism) so that a scan with no key spreads over
+    the cluster, and at most ``MOST_CHUNKS``. The number never decreases along
+    the order and is the same for copies of a row.
+    """
+    place = _comparable(df, order)
+    n = df.count()
+    wanted = min(max(min_chunks or df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / target_rows)),
+                 MOST_CHUNKS)
+    places = df.select(F.struct(*[c.alias(f"o{i}") for i, (c, _) in enumerate(place)]).alias("place"))
+    if n > SAMPLED * wanted:
+        places = places.sample(SAMPLED * wanted / n, 0)
+    ranked = places.agg(F.sort_array(F.collect_list("place")).alias("all")).where(F.size("all") > 0)
+    quantile = lambda i: F.get("all", F.floor(i * F.size("all") / wanted).cast("int"))
+    bounds = ranked.select(F.transform(F.sequence(F.lit(1), F.lit(max(wanted - 1, 1))), quantile)).first()
+    return _bounds_passed(place, [list(b) for b in bounds[0]] if bounds and wanted > 1 else []).cast("bigint")
 
 
 def data_columns(df: DataFrame) -> list[str]:
@@ -125,41 +171,18 @@ def prepare(df: DataFrame, keys: list[str], chunk: Column, distinct: bool = Fals
     return base.distinct() if distinct else base
 
 
-def default_chunk(df: DataFrame, order: list[Column], target_rows: int = 2_000_000) -> Column:
-    """Chunks of the first order column when none is given.
-
-    A numeric, date or timestamp first order column is cut by its range
-    (sized from the data), so even a scan with no key never becomes one
-    window over the whole input. Other types leave a single chunk.
-    """
-    from pyspark.sql import types as T
-
-    first = order[0]
-    dtype = df.select(first).schema.fields[0].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        pos = F.unix_micros(first.cast("timestamp"))
-    elif isinstance(dtype, T.DateType):
-        pos = F.unix_date(first)
-    elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        pos = first.cast("bigint")
-    else:
-        return F.lit(0).cast("bigint")
-    origin, width = chunk_width(df, pos, target_rows)
-    return chunk_column(pos, origin, width)
-
-
 def running(df: DataFrame, keys: list[str], order: list[Column],
             aggs: list[Agg], chunk: Column | None = None,
             keep_chunk: bool = False) -> DataFrame:
     """Add one column per ``Agg`` holding its running value at each row.
 
     ``order`` must be a total order within each key (add a unique tie-break),
-    and ``chunk`` a column that never decreases along it. Without a chunk,
-    chunks are cut from the first order column (see :func:`default_chunk`). ``keep_chunk`` keeps the chunk column,
-    so a following scan over the same chunks reuses the partitioning.
+    and ``chunk`` a column that never decreases along it, by default that of
+    :func:`chunks`. ``keep_chunk`` keeps the chunk column, so a following scan
+    over the same chunks reuses the partitioning.
     """
     if chunk is None:
-        chunk = default_chunk(df, order)
+        chunk = chunks(df, order)
     base = df.withColumn(CHUNK, chunk)
     part = list(keys) + [CHUNK]
     inclusive = (Window.partitionBy(*part).orderBy(*order)
@@ -192,18 +215,3 @@ def running(df: DataFrame, keys: list[str], order: list[Column],
         *[combine(a.kind, F.col("_carry_" + a.name), F.col("_in_" + a.name)).alias(a.name)
           for a in aggs])
     return out
-
-
-def arrival_chunks(df: DataFrame, time_col: str = "arrival",
-                   target_rows: int = 2_000_000) -> Column:
-    """Chunk column over a timestamp, sized from the data."""
-    pos = F.unix_micros(F.col(time_col))
-    origin, width = chunk_width(df, pos, target_rows)
-    return chunk_column(pos, origin, width)
-
-
-def numeric_chunks(df: DataFrame, col: str, target_rows: int = 2_000_000) -> Column:
-    """Chunk column over a numeric order column, sized from the data."""
-    pos = F.col(col)
-    origin, width = chunk_width(df, pos, target_rows)
-    return chunk_column(pos, origin, width)

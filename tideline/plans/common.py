@@ -48,20 +48,15 @@ def readings_by_chunk(spark: SparkSession, data_dir: str, cols: list[str],
                       keys: list[str], chunk_on: str = "arrival") -> DataFrame:
     """Distinct readings (``cols``) partitioned once by (keys, chunk).
 
-    The raw rows are chunked (on arrival time, or on another numeric order
-    column), shuffled by (keys, chunk) and de-duplicated in place; the scans
-    that follow reuse that partitioning.
+    The raw rows are chunked along (``chunk_on``, record id), shuffled by
+    (keys, chunk) and de-duplicated in place; the scans that follow reuse that
+    partitioning.
     """
     raw = readings(spark, data_dir)
-    chunk = arrival_chunk(raw) if chunk_on == "arrival" else scan.numeric_chunks(raw, chunk_on)
+    chunk = scan.chunks(raw, [F.col(chunk_on), F.col("rec_id")])
     return scan.prepare(raw.select(*cols), keys, chunk, distinct=True)
 
 
 def arrival_order() -> list[Column]:
     """Arrival order of readings: arrival time, then record id."""
     return [F.col("arrival"), F.col("rec_id")]
-
-
-def arrival_chunk(raw: DataFrame, target_rows: int = 2_000_000) -> Column:
-    """Chunks of arrival time sized from the raw table (copies included)."""
-    return scan.arrival_chunks(raw, "arrival", target_rows)

@@ -60,14 +60,11 @@ FROM r JOIN p ON r.id = p.id AND p.ts BETWEEN r.ts - 2 AND r.ts + 2
 
 def calibrated_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the sensor's latest calibration at or before it."""
-    raw = readings(spark, data_dir)
-    r = raw.select("rec_id", "id", "ts", "vc")
+    r = readings(spark, data_dir).select("rec_id", "id", "ts", "vc")
     c = tables.load(spark, data_dir, "calibrations")
-    chunker = joins.time_chunker(raw, F.col("ts"))
     j = joins.asof_latest(r, c, ["id"], F.col("ts"), F.col("ts"), F.col("rec_id"),
                           F.col("cal_id"), {"cal_id": F.col("cal_id"),
-                                            "offset_mm": F.col("offset_mm")},
-                          chunk_of=chunker, distinct=True)
+                                            "offset_mm": F.col("offset_mm")}, distinct=True)
     corrected = F.when(F.col("vc").isNotNull(),
                        F.col("vc").cast("bigint") + F.coalesce(F.col("offset_mm"), F.lit(0)))
     return j.select("rec_id", "id", "cal_id", "offset_mm", corrected.alias("corrected_vc"))
@@ -86,13 +83,11 @@ FROM m LEFT JOIN calibrations k ON k.cal_id = m.cal_id
 def threshold_in_force(spark: SparkSession, data_dir: str,
                        extra: tuple[str, ...] = ()) -> DataFrame:
     """Readings (once each) with the threshold in force at their arrival."""
-    raw = readings(spark, data_dir)
-    r = raw.select("rec_id", "id", "vc", "arrival", *extra)
+    r = readings(spark, data_dir).select("rec_id", "id", "vc", "arrival", *extra)
     th = tables.load(spark, data_dir, "thresholds")
-    chunker = joins.time_chunker(raw, F.unix_micros("arrival"))
     j = joins.asof_latest(r, th, [], F.unix_micros("arrival"), F.unix_micros("arrival"),
                           F.col("rec_id"), F.col("update_id"),
-                          {"threshold": F.col("threshold")}, chunk_of=chunker, distinct=True)
+                          {"threshold": F.col("threshold")}, distinct=True)
     return j.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(0)))
 
 

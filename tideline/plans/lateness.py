@@ -171,13 +171,10 @@ def interval_join_late_outputs(spark: SparkSession, data_dir: str, bound_s: int
     in one order (arrival, readings first, record id); each side's watermark
     is the running maximum of its own event times before the row.
     """
-    raw = readings(spark, data_dir)
     r = readings_once(spark, data_dir, ["rec_id", "id", "ts", "arrival"])
     p = pulses_once(spark, data_dir, ["pulse_id", "id", "ts", "arrival"])
-    chunker = joins.time_chunker(raw, F.unix_micros("arrival"))
     pairs, late_r, late_p = lateness.interval_join_with_late(
-        r, p, ["id"], "rec_id", "pulse_id", "ts", "arrival", -bound_s, bound_s, DELAY_MS,
-        chunk_of=lambda c: chunker(F.unix_micros(c)))
+        r, p, ["id"], "rec_id", "pulse_id", "ts", "arrival", -bound_s, bound_s, DELAY_MS)
     pairs = pairs.select("rec_id", "pulse_id", "id", F.col("left_ts").alias("reading_ts"),
                          F.col("right_ts").alias("pulse_ts"))
     return pairs, late_r, late_p

@@ -148,7 +148,7 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word occurrence with the word's count so far in line order."""
     lines = tables.load(spark, data_dir, "text_lines")
     words = transforms.tokenize(lines, "line", "line_id")
-    chunk = scan.numeric_chunks(lines, "line_id")
+    chunk = scan.chunks(lines, [F.col("line_id")])
     out = run.running_count(words, ["word"], [F.col("line_id"), F.col("pos")], "count",
                             chunk=chunk)
     return out.select("line_id", "pos", "word", "count")

@@ -123,10 +123,8 @@ HELD = "rec_id bigint, id string, vc int, arrival timestamp"
 
 
 def _alerts(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    chunker = joins.time_chunker(rows, F.unix_micros("arrival"))
     j = joins.asof_latest(rows, rules, [], F.unix_micros("arrival"), F.unix_micros("arrival"),
-                          F.col("rec_id"), F.col("update_id"), {"threshold": F.col("threshold")},
-                          chunk_of=chunker)
+                          F.col("rec_id"), F.col("update_id"), {"threshold": F.col("threshold")})
     return (j.withColumn("threshold", F.coalesce("threshold", F.lit(0)))
             .where(F.col("vc") > F.col("threshold"))
             .select(F.encode("id", "UTF-8").alias("key"), "rec_id", "id", "vc", "threshold"))

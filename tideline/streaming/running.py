@@ -47,10 +47,7 @@ class RunningJob:
         totals = batch.groupBy(*self.keys).agg(
             *[scan.agg_fn(a.kind, a.expr).alias("_c_" + a.name) for a in self.aggs])
         carry = B.latest_before(spark, f"{self.root}/state", batch_id, totals.schema)
-        first = self.order[0]
-        chunk = scan.arrival_chunks(batch, first) \
-            if isinstance(batch.schema[first].dataType, T.TimestampType) else None
-        ran = scan.running(batch, self.keys, [F.col(c) for c in self.order], self.aggs, chunk)
+        ran = scan.running(batch, self.keys, [F.col(c) for c in self.order], self.aggs)
         if carry is None:
             carry = totals.limit(0)
         # One row per key: adaptive execution broadcasts it only when small.

@@ -42,9 +42,8 @@ TOPN_OUT = T.StructType([
 
 def _with_row_watermark(batch: DataFrame, prev_max_ms, delay_ms: int) -> DataFrame:
     event_ms = F.col("ts") * 1000
-    chunk = scan.arrival_chunks(batch, "arrival")
     ran = scan.running(batch, [], [F.col("arrival"), F.col("rec_id")],
-                       [scan.Agg("_maxev", "max", event_ms, exclusive=True)], chunk)
+                       [scan.Agg("_maxev", "max", event_ms, exclusive=True)])
     seed = F.lit(prev_max_ms).cast("bigint")
     return ran.withColumn("wm_ms", F.greatest(F.col("_maxev"), seed) - delay_ms - 1).drop("_maxev")
 
