@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,10 +157,10 @@ def _search(tests: TestSet):
         start, end, hashes, first = _split(raw, bounds)
         old, items = column(batch, "spans"), column(batch, "items")
         edge = np.zeros(len(hashes) + 1, dtype=np.int64)
-        of = first[pa.compute.list_parent_indices(old).to_numpy()]
+        of = first[pc.list_parent_indices(old).to_numpy()]
         np.add.at(edge, of + old.flatten().field("start").to_numpy(), 1)
         np.add.at(edge, of + old.flatten().field("end").to_numpy(), -1)
-        row, item = [pa.compute.list_parent_indices(items).to_numpy()], [items.flatten().to_numpy()]
+        row, item = [pc.list_parent_indices(items).to_numpy()], [items.flatten().to_numpy()]
         for patterns in tests.patterns:
             at, found = _hits(raw, start, end, hashes, first, tests, patterns)
             np.add.at(edge, at, 1)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,7 +119,7 @@ def _has_letter(text: str | None) -> bool:
 def _predict(model: LanguageModel):
     def work(batch):
         texts = column(batch, "text")
-        raw, bounds = text_bytes(pa.compute.utf8_lower(texts))
+        raw, bounds = text_bytes(pc.utf8_lower(texts))
         start, end, hashes, first = words(raw, bounds, letters=True)
         distinct, sample, at = np.unique(hashes, return_index=True, return_inverse=True)
         place, found = model.words.find(distinct)

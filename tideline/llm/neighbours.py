@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def _buckets(tables: int, probes: int):
     def run(batches):
         for batch in batches:
             vectors = column(batch, "vector")
-            size = pa.compute.list_value_length(vectors).to_numpy()
+            size = pc.list_value_length(vectors).to_numpy()
             for n in np.unique(size):
                 some = batch.filter(pa.array(size == n))
                 x = column(some, "vector").flatten().to_numpy().reshape(-1, n).astype(np.float64)

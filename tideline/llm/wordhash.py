@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -158,7 +159,7 @@ def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
 def pieces(batch: pa.RecordBatch, text: str, size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``size`` bytes of text."""
     column = batch.column(batch.schema.get_field_index(text))
-    lengths = np.asarray(pa.compute.binary_length(column).fill_null(0), dtype=np.int64)
+    lengths = np.asarray(pc.binary_length(column).fill_null(0), dtype=np.int64)
     group = np.cumsum(lengths) // size
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(lengths)]
     for a, b in zip(cuts, cuts[1:], strict=False):
