@@ -27,6 +27,21 @@ def test_language_of_unseen_texts(spark):
     assert language.identify(docs.where("false"), model).count() == 0
 
 
+def test_language_of_texts_without_spaces(spark):
+    """Made-up strings of letters of two unspaced scripts, beside spaced texts."""
+    rng = random.Random(2)
+    run = lambda first, n: "".join(chr(first + rng.randrange(60)) for _ in range(n))
+    rows = []
+    for i in range(120):
+        rows += [(3 * i, run(0x4E00, rng.choice([30, 150, 900])), "zh"), (3 * i + 1, run(0x3041, 400), "ja"),
+                 (3 * i + 2, sentence(rng, 30), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs.where("doc_id < 180"))
+    assert model.languages == ["en", "ja", "zh"]
+    got = language.identify(docs.where("doc_id >= 180"), model, carry=["doc_id", "lang"]).collect()
+    assert all(r["lang_pred"] == r["row"]["lang"] and r["score"] > 0.5 for r in got)
+
+
 def test_marginals_equal_the_sum_over_all_paths():
     rng = np.random.default_rng(2)
     moves = np.array([[0.8, 0.2], [0.4, 0.6]])

@@ -2,7 +2,8 @@
 
 A known word scores by its log frequency in each language. An unseen word
 backs off: the longest n-grams of it that the model knows score instead, down
-to single characters.
+to single characters. Scripts without spaces give long runs of letters: these are
+learned in pieces of ``LONG`` letters and weigh as much as so many words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tideline.llm.sampling import sample_per_label
 from tideline.llm.wordhash import mix, rolling, text_bytes, words
 
 LONGEST = 4
+LONG = 100
 
 
 @dataclass
@@ -75,9 +77,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     whatever the size of the corpus."""
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sample = sample_per_label(rows.select(id_col, lang_col, text_col), id_col, lang_col, per_language)
-    counts = (sample.select(F.col(lang_col).alias("lang"),
-                            F.explode(F.split(F.lower(text_col), r"[\x00-\x60\x7b-\x7f]+")).alias("word"))
-              .where("word != '' AND length(word) <= 100").groupBy("lang", "word").count())
+    runs = sample.select(F.col(lang_col).alias("lang"),
+                         F.explode(F.split(F.lower(text_col), r"[\x00-\x60\x7b-\x7f]+")).alias("run"))
+    pieces = F.regexp_extract_all("run", F.lit("(?s).{1,%d}" % LONG), F.lit(0))
+    counts = runs.select("lang", F.explode(pieces).alias("word")).groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= most_words).toPandas()
     languages = sorted(top["lang"].unique())
@@ -109,7 +112,7 @@ def _score_unseen(model: LanguageModel, texts: list[str]) -> np.ndarray:
         for k in range(len(model.languages)):
             out[:, k] += np.bincount(word, model.grams[n].scores[place, k], len(texts)) / np.maximum(hits, 1)
         open_ &= hits == 0
-    return out
+    return out * (1 + np.diff(starts) // (LONG + 3))[:, None].astype(np.float32)
 
 
 def _has_letter(text: str | None) -> bool:

@@ -205,7 +205,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, en
     dealt = parts.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(997)))
     before = (dealt.groupBy("length", "bucket").agg(F.count("*").alias("size"))
               .withColumn("before", F.sum("size").over(Window.partitionBy("length").orderBy("bucket")) - F.col("size")))
-    own = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")
+    own = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "start", "ids_crc32")
     ranked = (dealt.withColumn("place", F.row_number().over(own) - 1)
               .join(before, ["length", "bucket"]).withColumn("place", F.col("place") + F.col("before")))
     # The slots are bounded by lengths and patterns, whatever the corpus.

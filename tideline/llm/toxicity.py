@@ -191,12 +191,11 @@ def _tag(model: ToxicityModel, least: float):
         chance = marginals(model.emissions(traits), first, model.moves)
         score = 1 / (1 + np.exp(-np.clip(_features(chance, first) @ model.score, -30, 30)))
         spans = [[] for _ in range(len(bounds) - 1)]
+        letters = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
         hits = np.flatnonzero(chance >= least)
         for i, row in zip(hits.tolist(), (np.searchsorted(first, hits, side="right") - 1).tolist(), strict=True):
-            head = raw[bounds[row]:end[i]]
-            to = int(np.count_nonzero((head & 0xC0) != 0x80))
-            spans[row].append({"start": to - int(np.count_nonzero((raw[start[i]:end[i]] & 0xC0) != 0x80)),
-                               "end": to, "chance": float(chance[i])})
+            a, b = (int(letters[at] - letters[bounds[row]]) for at in (start[i], end[i]))
+            spans[row].append({"start": a, "end": b, "chance": float(chance[i])})
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("chance", pa.float64())]))
         yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), pa.array(score), pa.array(spans, kind)],
                                          names=["doc_id", "score", "spans"])
