@@ -32,7 +32,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep one document, that with the smallest id, of each group of near
     copies, and one of repeated rows."""
     found = jaccard.join_similar(docs)
-    first = F.min(F.struct("doc_id", "key")).alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")).alias("first")
     kept = found.groupBy(F.coalesce("group", "key").alias("group")).agg(first).select("first.key")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row"))
     return rows.join(kept, "key").dropDuplicates(["key"]).select("row.*")
