@@ -47,9 +47,9 @@ def test_registered_sql_functions(spark):
     udfs.register_string_hash(spark, "hash_for_test")
     assert spark.sql("SELECT hash_for_test('s1') AS h").first()["h"] == 3614
     udfs.register_word_rows(spark, "words_for_test")
-    got = spark.sql("SELECT w.word, w.length FROM VALUES ('hello spark'), ('hello world hi'), "
-                    "('hello java') AS t(line), LATERAL words_for_test(t.line) w").collect()
-    assert sorted(r["length"] for r in got) == sorted([5, 5, 5, 5, 2, 5, 4])
+    got = spark.sql("SELECT w.word, w.length FROM VALUES ('pump off'), ('level is rising'), "
+                    "('') AS t(line), LATERAL words_for_test(t.line) w").collect()
+    assert sorted(r["length"] for r in got) == sorted([4, 3, 5, 2, 6, 0])
 
 
 def test_running_reduce_and_sum(spark):

@@ -40,6 +40,18 @@ def test_projection_prunes_columns(spark, small_dir):
     assert "ReadSchema: struct<rec_id:bigint,ts:bigint,vc:int>" in text
 
 
+@pytest.mark.parametrize("fn", [windows.window_top_n, windows.window_all], ids=lambda f: f.__name__)
+def test_windows_over_all_sensors_shuffle_partial_counts(spark, small_dir, fn):
+    """Only the removal of copies moves readings, by record; no window's rows
+    have to meet in one task."""
+    plan = plan_text(fn(spark, small_dir)).splitlines()
+    shuffles = [i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    assert "rec_id" in plan[shuffles[-1]]
+    for i in shuffles[:-1]:
+        assert "rec_id" not in plan[i]
+    assert any("partial_" in line for line in plan[shuffles[0]:shuffles[-1]])
+
+
 def test_scan_shuffles_raw_rows_once(spark, small_dir):
     df = running.running_sum(spark, small_dir)
     df.collect()

@@ -6,6 +6,8 @@ folder and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,9 +195,17 @@ SELECT rec_id, shard, id, ts, vc, arrival, strftime(arrival, '%Y-%m-%d %H') AS b
 """
 
 
-def kafka_value_sink(spark: SparkSession, data_dir: str, topic: str = "sensor-lines") -> DataFrame:
-    """Unkeyed topic records for each raw logger line."""
-    return topic_sink.value_records(tables.load(spark, data_dir, "sensor_lines"), "line", topic)
+def _published(records: DataFrame, brokers: str | None) -> DataFrame:
+    """The records, sent to the topic too if broker addresses are given."""
+    if brokers:
+        topic_sink.write_records(records, brokers)
+    return records
+
+
+def kafka_value_sink(spark: SparkSession, data_dir: str, topic: str = "sensor-lines",
+                     brokers: str | None = None) -> DataFrame:
+    """Publish each raw logger line as an unkeyed record."""
+    return _published(topic_sink.value_records(tables.load(spark, data_dir, "sensor_lines"), "line", topic), brokers)
 
 
 KAFKA_VALUE_SINK_SQL = """
@@ -203,9 +213,10 @@ SELECT CAST(NULL AS BLOB) AS key, encode(line) AS value, 'sensor-lines' AS topic
 """
 
 
-def kafka_keyed_sink(spark: SparkSession, data_dir: str, topic: str = "sensor-lines") -> DataFrame:
-    """Topic records keyed by each line's first comma field."""
-    return topic_sink.keyed_records(tables.load(spark, data_dir, "sensor_lines"), "line", topic)
+def kafka_keyed_sink(spark: SparkSession, data_dir: str, topic: str = "sensor-lines",
+                     brokers: str | None = None) -> DataFrame:
+    """Publish each raw logger line, keyed by its first comma field."""
+    return _published(topic_sink.keyed_records(tables.load(spark, data_dir, "sensor_lines"), "line", topic), brokers)
 
 
 KAFKA_KEYED_SINK_SQL = """
@@ -219,13 +230,13 @@ def jdbc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir).select("id", "ts", "vc")
 
 
-def jdbc_append_sink(spark: SparkSession, data_dir: str, url: str | None = None,
-                     table: str = "ws", **conn) -> DataFrame:
-    """Append readings to a relational table when ``url`` is given; returns
-    the rows handed to the writer."""
+def jdbc_append_sink(spark: SparkSession, data_dir: str, connect: Callable[[], object] | None = None,
+                     table: str = "ws") -> DataFrame:
+    """Append readings to a relational table when ``connect`` opens it;
+    returns the rows handed to the writer."""
     rows = jdbc_rows(spark, data_dir)
-    if url:
-        jdbc.append(rows, jdbc.jdbc_options(url, table, **conn))
+    if connect:
+        jdbc.append_batches(rows, connect, table)
     return rows
 
 

@@ -65,17 +65,17 @@ def _unescape(name: str) -> str:
 
 
 def write_hourly_text(df: DataFrame, path: str, clock: str, line: Column,
-                      roll_bytes: int = ROLL_BYTES, max_line_bytes: int = 64) -> None:
+                      roll_bytes: int = ROLL_BYTES) -> None:
     """Write UTF-8 lines into one directory per UTC hour of ``clock``.
 
-    Directories are named ``yyyy-MM-dd HH``. Files roll by record count,
-    sized so a file of lines up to ``max_line_bytes`` stays within
-    ``roll_bytes``; time-based rolling is the trigger interval of the
+    Directories are named ``yyyy-MM-dd HH``. Files roll at about
+    ``roll_bytes``: after as many lines as that holds of the mean length,
+    which is measured first. Time-based rolling is the trigger interval of the
     streaming form. Readers see files only after the job commits.
     """
     rows = df.select(hour_bucket(F.col(clock)).alias("_bucket"), line.alias("value"))
-    write_partitioned(rows, path, "_bucket", fmt="text",
-                      max_records_per_file=max(1, roll_bytes // max_line_bytes))
+    mean = rows.agg(F.avg(F.octet_length("value") + 1)).first()[0] or 1
+    write_partitioned(rows, path, "_bucket", fmt="text", max_records_per_file=max(1, int(roll_bytes / mean)))
     rename_partition_dirs(df.sparkSession, path, "_bucket")
 
 

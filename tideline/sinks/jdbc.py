@@ -1,10 +1,45 @@
-"""Append rows to a relational table through JDBC, in batches with retries."""
+"""Append rows to a relational table in batches, each retried on its own."""
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+
+
+def append_batches(df: DataFrame, connect: Callable[[], object], table: str, batch_rows: int = 100,
+                   retries: int = 3, backoff_s: float = 1.0, mark: str = "?") -> None:
+    """Insert all rows through a Python database driver, from every task.
+
+    ``connect`` opens a connection; ``mark`` is the driver's placeholder. Every
+    ``batch_rows`` rows are one transaction. If it fails, it is tried again up
+    to ``retries`` times over a new connection, and no other batch is sent
+    again for it. The table must allow repeated rows: a batch whose commit went
+    unanswered, or a task that runs again, may leave them.
+    """
+    columns = ", ".join(df.columns)
+    insert = f"INSERT INTO {table} ({columns}) VALUES ({', '.join([mark] * len(df.columns))})"
+
+    def send(rows: Iterator[Row]) -> None:
+        link = None
+        while batch := [tuple(r) for r in islice(rows, batch_rows)]:
+            for attempt in range(retries + 1):
+                try:
+                    link = link or connect()
+                    link.cursor().executemany(insert, batch)
+                    link.commit()
+                    break
+                except Exception:
+                    link = None
+                    if attempt == retries:
+                        raise
+                    time.sleep(backoff_s * (attempt + 1))
+        if link:
+            link.close()
+
+    df.foreachPartition(send)
 
 
 def jdbc_options(url: str, table: str, user: str | None = None, password: str | None = None,
@@ -20,29 +55,20 @@ def jdbc_options(url: str, table: str, user: str | None = None, password: str |
     return opts
 
 
-def append(df: DataFrame, options: dict[str, str], retries: int = 3, backoff_s: float = 1.0,
-           partitions: int | None = None) -> None:
-    """Append ``df`` with plain INSERTs in batches of ``batchsize`` rows.
+def append(df: DataFrame, options: dict[str, str], partitions: int | None = None) -> None:
+    """Append ``df`` through Spark's own JDBC writer, a transaction per task.
 
-    The target must allow repeated keys. A failed attempt is retried up to
-    ``retries`` times; rows of a partially written attempt may repeat
-    (at-least-once). ``partitions`` caps concurrent connections.
+    Spark runs a failed task again, and only that (``spark.task.maxFailures``).
+    ``partitions`` caps concurrent connections.
     """
     out = df.coalesce(partitions) if partitions else df
-    for attempt in range(retries + 1):
-        try:
-            out.write.format("jdbc").options(**options).mode("append").save()
-            return
-        except Exception:
-            if attempt == retries:
-                raise
-            time.sleep(backoff_s * (attempt + 1))
+    out.write.format("jdbc").options(**options).mode("append").save()
 
 
-def append_stream(stream: DataFrame, options: dict[str, str], checkpoint: str, retries: int = 3,
+def append_stream(stream: DataFrame, options: dict[str, str], checkpoint: str,
                   interval: str = "3 seconds"):
     """The streaming form: each micro-batch (every ``interval``) is appended."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append(batch, options, retries)
+        append(batch, options)
     return (stream.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(processingTime=interval).start())

@@ -44,9 +44,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
-def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Union of every committed batch folder under ``root``."""
-    batches = committed_batches(spark, root)
+def read_all(spark: SparkSession, root: str, schema, only: int | None = None) -> DataFrame:
+    """Union of every committed batch folder under ``root``, or one of them."""
+    batches = [b for b in committed_batches(spark, root) if only in (None, b)]
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{root}/batch={b}" for b in batches])

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tideline.functions.text import java_split
 from tideline.operators import joins
+from tideline.sinks.topics import write_records
 from tideline.sources import topics
 from tideline.streaming import batches as B
 
@@ -134,7 +135,17 @@ def _rules(spark: SparkSession, root: str) -> DataFrame:
     return B.read_all(spark, f"{root}/rules", RULES).dropDuplicates(["update_id"])
 
 
-def threshold_alerts(readings: DataFrame, rules: DataFrame, root: str, replay_horizon: str | None = None) -> None:
+def _publish(spark: SparkSession, root: str, batch_id: int, brokers: str | None, topic: str) -> None:
+    """Send a batch's alerts to the topic. They carry the record id, by which
+    consumers can drop what a restart sends again."""
+    if brokers:
+        alerts = B.read_all(spark, f"{root}/alerts", ALERTS, only=batch_id)
+        value = F.encode(F.to_json(F.struct("rec_id", "id", "vc", "threshold")), "UTF-8")
+        write_records(alerts.select("key", value.alias("value"), F.lit(topic).alias("topic")), brokers)
+
+
+def threshold_alerts(readings: DataFrame, rules: DataFrame, root: str, replay_horizon: str | None = None,
+                     brokers: str | None = None, topic: str = "alerts") -> None:
     """Alert on readings above the threshold in force at their arrival.
 
     Control updates and readings are one stream with one checkpoint. The
@@ -143,7 +154,8 @@ def threshold_alerts(readings: DataFrame, rules: DataFrame, root: str, replay_ho
     held until one with a later arrival is there; ``close_alerts`` delivers
     what is held when no more updates come. Updates, held readings and alerts
     are kept by batch id, so a restarted batch rewrites the same alerts and no
-    alert repeats. The sensor id is the message key.
+    alert repeats there. With ``brokers`` each batch's alerts also go to
+    ``topic``, with the sensor id as key.
     """
     if replay_horizon:
         distinct = readings.withWatermark("arrival", replay_horizon).dropDuplicatesWithinWatermark(["rec_id"])
@@ -165,6 +177,7 @@ def threshold_alerts(readings: DataFrame, rules: DataFrame, root: str, replay_ho
             passed = F.coalesce(F.col("arrival") < F.lit(known.agg(F.max("arrival")).first()[0]), F.lit(False))
             B.write_batch(_alerts(rows.where(passed), known), f"{root}/alerts", batch_id)
             B.write_batch(rows.where(~passed), f"{root}/held", batch_id)
+            _publish(spark, root, batch_id, brokers, topic)
         finally:
             batch.unpersist()
 
@@ -172,7 +185,7 @@ def threshold_alerts(readings: DataFrame, rules: DataFrame, root: str, replay_ho
                   .option("checkpointLocation", f"{root}/checkpoint"))
 
 
-def close_alerts(spark: SparkSession, root: str) -> None:
+def close_alerts(spark: SparkSession, root: str, brokers: str | None = None, topic: str = "alerts") -> None:
     """Deliver the alerts of held readings once the updates have ended.
 
     They take the place of the next batch: if the job is resumed after all,
@@ -182,6 +195,7 @@ def close_alerts(spark: SparkSession, root: str) -> None:
     if done:
         held = B.latest_before(spark, f"{root}/held", done[-1] + 1, HELD)
         B.write_batch(_alerts(held, _rules(spark, root)), f"{root}/alerts", done[-1] + 1)
+        _publish(spark, root, done[-1] + 1, brokers, topic)
 
 
 def alerts_result(spark: SparkSession, root: str) -> DataFrame:
