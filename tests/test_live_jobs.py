@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideline import tables
+from tideline.plans import daily
 from tideline.sinks import repair
-from tideline.streaming import corrections, ordered, pairs
+from tideline.streaming import alarms, corrections, ordered, pairs
 
 START = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
 
@@ -263,3 +264,39 @@ def test_feed_windows_after_a_failure_between_writes(spark, tmp_path, monkeypatc
     assert sorted(r["offset"] for r in job.late(spark, corrections.LATE_RECORD).collect()) == late
     rejected = spark.read.parquet(f"{root}/rejected/batch=*")
     assert rejected.count() == len(records) - len(read)
+
+
+def test_silent_sensors_raise_one_alarm_each(spark, tmp_path):
+    rows = made_up(60, 11)
+    last = {}
+    for n, part in enumerate((rows[:30], rows[25:])):
+        write(spark, part, tables.READINGS, f"{tmp_path}/in/{n}")
+        alarms.silence_alarms(stream(spark, tables.READINGS, f"{tmp_path}/in"), f"{tmp_path}/job", after_s=2,
+                              until_quiet=n == 1, every="200 milliseconds")
+    for r in rows:
+        last[r[2]] = r[0]
+    got = alarms.alarms_result(spark, f"{tmp_path}/job").collect()
+    assert len({r["rec_id"] for r in got}) == len(got)
+    assert set(last.values()) <= {r["rec_id"] for r in got}
+    assert all(r["id"] == rows[r["rec_id"]][2] and (r["fired_at"] - r["handled_at"]).total_seconds() >= 2 for r in got)
+
+
+def test_daily_levels_replace_their_days(spark, tmp_path):
+    """Lines, records and visits are made up, some of them unreadable."""
+    rng = random.Random(4)
+    rows = {(rng.choice("aA"), int(START.timestamp()) + rng.randrange(300_000), rng.randrange(50)) for _ in range(300)}
+    text = [f"{i},{ts},{vc}" for i, ts, vc in sorted(rows)]
+    lines = [(n, "f", line) for n, line in enumerate([*text[:200], *text[:9], "#", f"a,{10**13},1"])]
+    records = [(None, line.encode(), "t", 0, n, START) for n, line in enumerate([*text[150:], "a,b,c"])]
+    visits = [(n, rng.choice("aA"), int(START.timestamp()) + 30_000 * (n // 2), None, n - 9) for n in range(20)]
+    for name, part in (("sensor_lines", lines), ("feed", records + records[:5]), ("calibrations", visits)):
+        write(spark, part, tables.SCHEMAS[name], f"{tmp_path}/{name}.parquet")
+    found = {}
+    for i, ts, vc in rows:
+        offsets = sorted((v[2], v[0], v[4]) for v in visits if v[1] == i and v[2] <= ts)
+        found.setdefault((i, dt.datetime.fromtimestamp(ts, dt.timezone.utc).date()), []).append(
+            vc + (offsets[-1][2] if offsets else 0))
+    want = sorted((*k, len(v), min(v), max(v), sum(v) / len(v)) for k, v in found.items())
+    for _ in range(2):
+        got = daily.daily_level_table(spark, str(tmp_path), f"{tmp_path}/table")
+        assert sorted(map(tuple, got.collect())) == want

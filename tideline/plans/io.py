@@ -7,7 +7,6 @@ folder and return what they wrote, read back from storage.
 from __future__ import annotations
 
 from collections.abc import Callable
-
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
