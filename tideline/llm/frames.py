@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 from tideline.llm.wordhash import pieces
 from tideline.session import work_path
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write to the folder that all executors share and read back.
 
-    Later steps then start from files, so a lost executor costs them nothing.
+    Later steps then start from files, so a lost executor costs them nothing,
+    and what was shuffled to get there is deleted at once.
     """
-    path = work_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_path(df.sparkSession, label)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
