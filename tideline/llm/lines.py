@@ -3,10 +3,11 @@
 Lines are compared by their character shingles. One pass hashes a line's
 shingles into the bins of a MinHash signature; lines that agree on a band of
 it become candidates, exact Jaccard similarity confirms them, and union-find
-joins what is linked. A line is first compared with one other of each band;
-lines of a band that this leaves apart, as those of one template, are then
-joined by their whole sets. Of each component one line stays, where it occurs
-first.
+joins what is linked. A line is first compared with one other of each band.
+Lines that this leaves apart, as those of one template, are then compared with
+the rest of their bands; those of very full bands are joined by their whole
+sets instead, which finds the same links without pairing all of them. Of each
+component one line stays, where it occurs first.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from tideline.llm.components import components
 from tideline.llm.frames import column, keyed, map_texts, stored, table
-from tideline.llm.jaccard import WHOLE, unite, whole_sets
+from tideline.llm.jaccard import SKETCH, WHOLE, parities, unite, whole_sets
 from tideline.llm.wordhash import mix, rolling, span_hashes, text_bytes
 
 SHINGLE = 8
 BANDS = 12
 ROWS = 4
+# Lines up to which all of a band are compared with each other.
+FULL = 64
 
 
 def split_lines(raw: np.ndarray, bounds: np.ndarray):
@@ -108,16 +111,32 @@ def _lines(batch: pa.RecordBatch):
                 doc_id=column(batch, "doc_id").take(text), number=number.astype(np.int32))
 
 
+def shingle_arrays(lines: list[str]) -> list[np.ndarray]:
+    """The sorted distinct shingle hashes of every line."""
+    hashes, line = shingle_hashes(lines)
+    order = np.lexsort((hashes, line))
+    hashes, line = hashes[order], line[order]
+    new = np.ones(len(line), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
+    hashes, line = hashes[new], line[new]
+    return np.split(hashes, np.searchsorted(line, np.arange(1, len(lines))))
+
+
 def _wanted(batch: pa.RecordBatch):
-    """The texts of the lines that a document was asked for."""
+    """The lines that a document was asked for: text, number of shingles and a
+    sketch of them."""
     raw, bounds = text_bytes(column(batch, "text"))
     _, _, start, end = split_lines(raw, bounds)
     hashes = span_hashes(raw, start, end)
     hit = np.flatnonzero(np.isin(hashes, column(batch, "lines").flatten().to_numpy().view(np.uint64)))
+    if not len(hit):
+        return
     hashes, at = np.unique(hashes[hit], return_index=True)
     data = raw.tobytes()
     texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(start[hit[at]], end[hit[at]], strict=True)]
-    yield table(line=hashes, text=pa.array(texts, pa.string()))
+    sets = shingle_arrays(texts)
+    yield table(line=hashes, text=pa.array(texts, pa.string()), n=np.array([len(s) for s in sets]),
+                sketch=pa.array([parities(s) for s in sets], pa.list_(pa.int64())))
 
 
 @lru_cache(maxsize=256)
@@ -141,23 +160,31 @@ def _confirm(least: float):
     return run
 
 
+def _linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs of ``line`` and ``other`` that are similar. Sketches rule out
+    most others before their texts are compared."""
+    other = texts.select(*(F.col(c).alias(f"other_{c}") for c in texts.columns))
+    unlike = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH))
+    return (pairs.join(texts, "line").join(other, F.col("other") == F.col("other_line"))
+            .where(f"{1 + least}D * ({unlike}) <= {1 - least}D * (n + other_n) + 0.001D")
+            .select("line", "other", "text", "other_text").mapInArrow(_confirm(least), "line long, other long"))
+
+
 def _sets(batch: pa.RecordBatch):
-    texts = column(batch, "text").to_pylist()
-    hashes, line = shingle_hashes(texts)
-    order = np.argsort(line, kind="stable")
-    cuts = np.searchsorted(line[order], np.arange(1, len(texts)))
-    yield whole_sets(column(batch, "line"), [np.unique(s) for s in np.split(hashes[order], cuts)])
+    yield whole_sets(column(batch, "line"), shingle_arrays(column(batch, "text").to_pylist()))
 
 
 def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The lines of all bands that hold lines not connected and not compared:
-    a band of two has compared them."""
+    """The lines, with their roots, of all bands that hold lines not connected
+    and not compared: a band of two has compared them. ``size`` is the number
+    of lines in the band."""
     members = pairs.select("band", "line").union(pairs.select("band", "other")).distinct()
     placed = members.join(roots, members["line"] == roots["node"], "left").select(
         "band", "line", F.coalesce("root", "line").alias("root"))
-    bands = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-             .where("low < high AND n > 2").select("band"))
-    return placed.join(bands, "band").select("line").distinct()
+    bands = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                        F.count("*").alias("size"))
+             .where("low < high AND size > 2").select("band", "size"))
+    return placed.join(bands, "band")
 
 
 def _drop(batch: pa.RecordBatch):
@@ -198,13 +225,19 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     holder = lines.join(asked, "line").groupBy("line").agg(F.min("key").alias("key"))
     texts = stored(map_texts(docs.join(
         holder.groupBy("key").agg(F.collect_list("line").alias("lines")), "key").select("text", "lines"),
-        _wanted, "line long, text string").dropDuplicates(["line"]), "texts")
-    other = texts.select(F.col("line").alias("other"), F.col("text").alias("other_text"))
-    links = stored(pairs.select("line", "other").distinct().join(texts, "line").join(other, "other")
-                   .mapInArrow(_confirm(least), "line long, other long"), "links")
+        _wanted, "line long, text string, n long, sketch array<long>").dropDuplicates(["line"]), "texts")
+    links = stored(_linked(pairs.select("line", "other").distinct(), texts, least), "links")
+    apart = stored(_apart(pairs, components(links)), "apart")
+
+    few = apart.where(F.col("size") <= FULL)
+    rest = few.select("band", F.col("line").alias("other"), F.col("root").alias("other_root"))
+    met = few.join(rest, "band").where("line < other AND root != other_root").select("line", "other").distinct()
+    links = stored(links.union(_linked(met, texts, least)), "links")
     roots = components(links)
-    left = stored(map_texts(texts.join(_apart(pairs, roots), "line"), _sets, WHOLE), "whole")
-    roots = unite(left, left, links, roots, round(100 * least, 6))
+    full = apart.where(F.col("size") > FULL).select("line").distinct()
+    left = stored(map_texts(texts.join(full, "line").select("line", "text"), _sets, WHOLE), "whole")
+    if not left.isEmpty():
+        roots = unite(left, left, links, roots, round(100 * least, 6))
 
     placed = (lines.join(roots, lines["line"] == roots["node"], "left")
               .select("key", "doc_id", "number", F.coalesce("root", "line").alias("root")))
