@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.components import components
+from tideline.llm.components import components, merged
 from tideline.llm.frames import column, keyed, map_texts, stored, table
 from tideline.llm.wordhash import mix, rolling, text_bytes, words
 
@@ -133,7 +133,7 @@ def _whole_sets(batch: pa.RecordBatch):
     yield whole_sets(column(batch, "name"), shingle_sets(batch))
 
 
-def _similar(percent: int):
+def _similar(percent: int, ends: list[str]):
     def run(batches):
         for batch in batches:
             near = []
@@ -141,14 +141,16 @@ def _similar(percent: int):
                 a, b = a.values.to_numpy(), b.values.to_numpy()
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 near.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["name", "other"]).filter(pa.array(near, pa.bool_()))
+            yield batch.select(ends).filter(pa.array(near, pa.bool_()))
     return run
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, *ends: str) -> DataFrame:
+    """The columns ``ends`` of those pairs of sets that are similar."""
     sets = sets.select("name", "elements")
     other = sets.select(F.col("name").alias("other"), F.col("elements").alias("other_elements"))
-    return pairs.join(sets, "name").join(other, "other").mapInArrow(_similar(percent), "name long, other long")
+    return pairs.join(sets, "name").join(other, "other").mapInArrow(
+        _similar(percent, list(ends)), ", ".join(f"{end} long" for end in ends))
 
 
 def _border(sets: DataFrame) -> int:
@@ -191,15 +193,17 @@ def _maybe_alike(placed: DataFrame, other: DataFrame, percent: int) -> DataFrame
     unlike. One set of such a pair is outside the meeting's main root, so only
     these sets look for others."""
     unlike = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH))
+    ends = [F.struct(F.col(f"{side}name").alias("name"), F.col(f"{side}root").alias("root")) for side in ("", "other_")]
     return (placed.where("root != main").join(other, "meet").where("root != other_root")
             .where(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
             .where(f"{100 + percent} * ({unlike}) <= {100 - percent} * (n + other_n)")
-            .select(F.least("name", "other_name").alias("name"), F.greatest("name", "other_name").alias("other")).distinct())
+            .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
+            .select("low.name", "low.root", F.col("high.name").alias("other"), F.col("high.root").alias("other_root")))
 
 
-def unite(left: DataFrame, whole: DataFrame, links: DataFrame, roots: DataFrame, percent: float) -> DataFrame:
-    """The components ``roots`` of ``links`` after all links between the sets
-    ``left`` too. These are rows of ``whole``; they meet by the rarest
+def unite(left: DataFrame, whole: DataFrame, roots: DataFrame, percent: float) -> DataFrame:
+    """The components ``roots`` after all links between the sets ``left`` too.
+    These are rows of ``whole``; they meet by the rarest
     elements of their whole sets, so no link between components is missed."""
     rows = left.select("name", F.size("elements").alias("n"), F.explode("elements").alias("element"))
     shared = rows.groupBy("element").agg(F.count("*").alias("seen")).where("seen > 1")
@@ -216,8 +220,7 @@ def unite(left: DataFrame, whole: DataFrame, links: DataFrame, roots: DataFrame,
             other = other.groupBy("meet").agg(F.min(draw).alias("lead")).select("meet", "lead.*")
         else:
             other = other.drop("main")
-        links = stored(links.union(_confirmed(_maybe_alike(placed, other, percent), whole, percent)), "links")
-        roots = components(links)
+        roots = merged(roots, _confirmed(_maybe_alike(placed, other, percent), whole, percent, "root", "other_root"))
     return roots
 
 
@@ -247,12 +250,11 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lead = (meets.groupBy("meet").agg(F.min("name").alias("other"), F.max("name").alias("high"))
             .where("other < high").select("meet", "other"))
     pairs = meets.join(lead, "meet").where("name != other").groupBy("name").agg(F.min("other").alias("other"))
-    links = stored(_confirmed(pairs, whole, percent), "links")
-    roots = components(links)
+    roots = components(_confirmed(pairs, whole, percent, "name", "other"))
 
     # Those that still meet without being connected meet again.
     left = _apart(meets, roots).select("name").distinct()
-    roots = unite(whole.join(left, "name"), whole, links, roots, percent)
+    roots = unite(whole.join(left, "name"), whole, roots, percent)
 
     joined = (named.join(roots, named["name"] == roots["node"], "left")
               .select("key", "doc_id", "n_shingles", F.coalesce("root", "name").alias("root")))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.components import components
+from tideline.llm.components import components, merged
 from tideline.llm.frames import column, keyed, map_texts, stored, table
 from tideline.llm.jaccard import SKETCH, WHOLE, parities, unite, whole_sets
 from tideline.llm.wordhash import mix, rolling, span_hashes, text_bytes
@@ -151,23 +151,24 @@ def jaccard(a: str, b: str) -> float:
     return both / (len(x) + len(y) - both)
 
 
-def _confirm(least: float):
+def _confirm(least: float, ends: list[str]):
     def run(batches):
         for batch in batches:
             near = [jaccard(a, b) >= least for a, b in zip(
                 column(batch, "text").to_pylist(), column(batch, "other_text").to_pylist(), strict=True)]
-            yield batch.select(["line", "other"]).filter(pa.array(near, pa.bool_()))
+            yield batch.select(ends).filter(pa.array(near, pa.bool_()))
     return run
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs of ``line`` and ``other`` that are similar. Sketches rule out
-    most others before their texts are compared."""
+def _linked(pairs: DataFrame, texts: DataFrame, least: float, *ends: str) -> DataFrame:
+    """The columns ``ends`` of the pairs of ``line`` and ``other`` that are
+    similar. Sketches rule out most others before their texts are compared."""
     other = texts.select(*(F.col(c).alias(f"other_{c}") for c in texts.columns))
     unlike = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH))
     return (pairs.join(texts, "line").join(other, F.col("other") == F.col("other_line"))
             .where(f"{1 + least}D * ({unlike}) <= {1 - least}D * (n + other_n) + 0.001D")
-            .select("line", "other", "text", "other_text").mapInArrow(_confirm(least), "line long, other long"))
+            .select(*ends, "text", "other_text")
+            .mapInArrow(_confirm(least, list(ends)), ", ".join(f"{end} long" for end in ends)))
 
 
 def _sets(batch: pa.RecordBatch):
@@ -226,18 +227,17 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = stored(map_texts(docs.join(
         holder.groupBy("key").agg(F.collect_list("line").alias("lines")), "key").select("text", "lines"),
         _wanted, "line long, text string, n long, sketch array<long>").dropDuplicates(["line"]), "texts")
-    links = stored(_linked(pairs.select("line", "other").distinct(), texts, least), "links")
-    apart = stored(_apart(pairs, components(links)), "apart")
+    roots = components(_linked(pairs.select("line", "other").distinct(), texts, least, "line", "other"))
+    apart = stored(_apart(pairs, roots), "apart")
 
     few = apart.where(F.col("size") <= FULL)
     rest = few.select("band", F.col("line").alias("other"), F.col("root").alias("other_root"))
-    met = few.join(rest, "band").where("line < other AND root != other_root").select("line", "other").distinct()
-    links = stored(links.union(_linked(met, texts, least)), "links")
-    roots = components(links)
+    met = few.join(rest, "band").where("line < other AND root != other_root").drop("band", "size").distinct()
+    roots = merged(roots, _linked(met, texts, least, "root", "other_root"))
     full = apart.where(F.col("size") > FULL).select("line").distinct()
     left = stored(map_texts(texts.join(full, "line").select("line", "text"), _sets, WHOLE), "whole")
     if not left.isEmpty():
-        roots = unite(left, left, links, roots, round(100 * least, 6))
+        roots = unite(left, left, roots, round(100 * least, 6))
 
     placed = (lines.join(roots, lines["line"] == roots["node"], "left")
               .select("key", "doc_id", "number", F.coalesce("root", "line").alias("root")))
