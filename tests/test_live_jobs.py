@@ -163,6 +163,20 @@ def test_pairs_with_one_stream_far_ahead(spark, tmp_path):
     assert {m for m in matching if m[0] in good[0] and m[1] in good[1]} <= set(got) <= matching
 
 
+def test_pairs_forget_rows_without_future_partners(spark, tmp_path):
+    def batch(*rows):
+        return spark.createDataFrame([(s, n, "a", ts) for s, n, ts in rows], pairs.OPEN)
+
+    job = pairs.PairedRows(str(tmp_path), 2, "3001 milliseconds")
+    job(batch(("reading", 1, 100), ("reading", 2, 200), ("pulse", 1, 101), ("pulse", 2, 205), ("pulse", 3, 300)), 0)
+    for _ in range(2):
+        job(batch(("reading", 2, 200), ("reading", 1, 100), ("reading", 3, 203), ("reading", 4, 301)), 1)
+    got = sorted((r["rec_id"], r["pulse_id"]) for r in pairs.pairs_result(spark, str(tmp_path)).collect())
+    assert got == [(1, 1), (3, 2), (4, 3)]
+    still = spark.read.schema(pairs.OPEN).parquet(f"{tmp_path}/open/batch=1").collect()
+    assert sorted((r["stream"], r["record"]) for r in still) == [("pulse", 3), ("reading", 4)]
+
+
 def windows(rows, lateness_ms):
     """Results by window: number, count and sum, and the late rows."""
     latest, found, late = None, {}, []
