@@ -119,3 +119,25 @@ def test_timers_use_a_scalar_subquery_not_a_join(spark, small_dir, fn):
     text = plan_text(fn(spark, small_dir))
     assert "Subquery" in text
     assert not any(node in text for node in ("BroadcastNestedLoopJoin", "CartesianProduct"))
+
+
+MANY_ROWS = [
+    windows.session_window,
+]
+REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
+             windows.sliding_count_window]
+
+
+@pytest.mark.parametrize("fn", MANY_ROWS, ids=lambda f: f.__name__)
+def test_partitions_grow_in_number_not_in_size(spark, small_dir, monkeypatch, fn):
+    monkeypatch.setattr(scan, "TASK_ROWS", 100)
+    shuffles = [line for line in plan_text(fn(spark, small_dir)).splitlines() if "REPARTITION_BY" in line]
+    assert shuffles
+    assert all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
+@pytest.mark.parametrize("fn", REGROUPED, ids=lambda f: f.__name__)
+def test_more_partitions_give_the_same_windows(spark, small_dir, monkeypatch, fn):
+    want = sorted(map(str, fn(spark, small_dir).collect()))
+    monkeypatch.setattr(scan, "TASK_ROWS", 500)
+    assert sorted(map(str, fn(spark, small_dir).collect())) == want

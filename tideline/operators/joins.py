@@ -97,7 +97,7 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str],
     order = [F.col("_t"), F.col("_side"), F.col("_tb")]
     chunk = scan.chunks(merged, order)
     if distinct:
-        merged = scan.prepare(merged, keys, chunk, distinct=True)
+        merged = scan.prepare(merged, keys, chunk, distinct=True, rows=merged.count())
         chunk = F.col(scan.CHUNK)
     ran = scan.running(merged, keys, order, [scan.Agg("_latest", "max", F.col("_right"))], chunk)
     out = ran.where(F.col("_side") == 1)

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 CHUNK = "_chunk"
 MOST_CHUNKS = 20_000
+TASK_ROWS = 250_000
 SAMPLED = 50
 FEW = 40
 
@@ -121,7 +122,7 @@ def _bounds_passed(place: list[tuple[Column, str]], bounds: list[list]) -> Colum
         _at_or_after(columns, [F.get(v, low + step - 1) for v in lists]), low + step).otherwise(low))
 
 
-def chunks(df: DataFrame, order: list[Column], target_rows: int = 2_000_000,
+def chunks(df: DataFrame, order: list[Column], target_rows: int = TASK_ROWS,
            min_chunks: int | None = None) -> Column:
     """The chunk of each row: consecutive stretches of ``order`` with about
     equal numbers of rows.
@@ -151,7 +152,16 @@ def data_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != CHUNK]
 
 
-def prepare(df: DataFrame, keys: list[str], chunk: Column, distinct: bool = False) -> DataFrame:
+def spread(df: DataFrame, by: list[str], rows: int | None) -> DataFrame:
+    """Hash-partition many rows by ``by`` into a partition per ``TASK_ROWS`` of
+    them, so that what a task holds does not grow with the table. Few rows, or
+    an unknown number, stay as they are."""
+    tasks = math.ceil((rows or 0) / TASK_ROWS)
+    return df.repartition(tasks, *by) if tasks > df.sparkSession.sparkContext.defaultParallelism else df
+
+
+def prepare(df: DataFrame, keys: list[str], chunk: Column, distinct: bool = False,
+            rows: int | None = None) -> DataFrame:
     """Add the chunk column and hash-partition by (keys, chunk) once.
 
     Later scans, chunk summaries and joins on (keys, chunk) reuse this
@@ -160,6 +170,8 @@ def prepare(df: DataFrame, keys: list[str], chunk: Column, distinct: bool = Fals
     rows (redelivered copies) are dropped inside the same partitions: equal
     rows have equal keys and chunks, so the de-duplication needs no shuffle
     of its own either. Pass ``chunk=F.col(CHUNK)`` to the operators after.
+
+    ``rows`` is the size of ``df``, see :func:`spread`.
     """
     base = df.withColumn(CHUNK, chunk)
     # Rows without a key or chunk have no place in a per-key order; stating
@@ -167,7 +179,8 @@ def prepare(df: DataFrame, keys: list[str], chunk: Column, distinct: bool = Fals
     # identical inputs, so Spark reuses one shuffle for both.
     for c in list(keys) + [CHUNK]:
         base = base.where(F.col(c).isNotNull())
-    base = base.repartition(*keys, CHUNK)
+    dealt = spread(base, [*keys, CHUNK], rows)
+    base = base.repartition(*keys, CHUNK) if dealt is base else dealt
     return base.distinct() if distinct else base
 
 
@@ -182,7 +195,8 @@ def running(df: DataFrame, keys: list[str], order: list[Column],
     over the same chunks reuses the partitioning.
     """
     if chunk is None:
-        chunk = chunks(df, order)
+        df = prepare(df, keys, chunks(df, order), rows=df.count())
+        chunk = F.col(CHUNK)
     base = df.withColumn(CHUNK, chunk)
     part = list(keys) + [CHUNK]
     inclusive = (Window.partitionBy(*part).orderBy(*order)

@@ -91,11 +91,13 @@ def sliding_partials(df: DataFrame, keys: list[str], ts: str, size_s: int,
 
 
 def sliding_counts(df: DataFrame, keys: list[str], ts: str, value: str,
-                   size_s: int = 10, slide_s: int = 5) -> DataFrame:
-    """Row count and sum per key and sliding event-time window."""
+                   size_s: int = 10, slide_s: int = 5, rows: int | None = None) -> DataFrame:
+    """Row count and sum per key and sliding event-time window. ``rows`` is the
+    size of ``df``, if known, so that large inputs spread over more tasks."""
     parts = sliding_partials(df, keys, ts, size_s, slide_s, [
         F.count(F.lit(1)).alias("_n"), F.sum(value).cast("bigint").alias("_s")])
-    return (parts.groupBy(*keys, "_win")
+    fanned = scan.spread(parts, [*keys, "_win"], rows and rows * math.ceil(size_s / slide_s))
+    return (fanned.groupBy(*keys, "_win")
             .agg(F.sum("_n").alias("cnt"), F.sum("_s").alias("sum_vc"))
             .select(*keys,
                     F.timestamp_seconds("_win").alias("window_start"),
@@ -172,15 +174,17 @@ def window_labeled_sum(df: DataFrame, keys: list[str], clock: str, value: str,
 
 
 def sessions(df: DataFrame, keys: list[str], t: str, gap: Column,
-             tiebreak: str, chunk: Column | None = None) -> DataFrame:
+             tiebreak: str, chunk: Column | None = None, size: int | None = None) -> DataFrame:
     """Gap sessions per key: a row covers ``[t, t + gap)``.
 
     A row starts a new session when ``t`` is greater than the greatest end
     of the key's earlier rows in ``t`` order; rows exactly one gap apart
     merge. Rows with a null or non-positive gap are dropped. Returns one row
     per session: keys, ``session_start``, ``session_end`` (epoch seconds as
-    timestamps) and ``cnt``. Both passes are chunked prefix scans, so one
-    busy key does not become one task.
+    timestamps) and ``cnt``. Both passes are chunked prefix scans, and only a
+    row per session and chunk is shuffled after them, so one busy key does not
+    become one task. ``size`` is the number of rows, if known, so that large
+    inputs spread over more tasks.
     """
     rows = (df.withColumn("_gap", gap.cast("bigint"))
             .where(F.col("_gap") > 0)
@@ -194,9 +198,11 @@ def sessions(df: DataFrame, keys: list[str], t: str, gap: Column,
                          F.col(t)))
     starts = scan.running(flagged, keys, order,
                           [scan.Agg("_session", "max", F.col("_opens"))],
-                          chunk=F.col(scan.CHUNK))
-    return (starts.groupBy(*keys, "_session")
-            .agg(F.max("_end").alias("_last"), F.count(F.lit(1)).alias("cnt"))
+                          chunk=F.col(scan.CHUNK), keep_chunk=True)
+    parts = (starts.groupBy(*keys, scan.CHUNK, "_session")
+             .agg(F.max("_end").alias("_last"), F.count(F.lit(1)).alias("cnt")))
+    return (scan.spread(parts, [*keys, "_session"], size).groupBy(*keys, "_session")
+            .agg(F.max("_last").alias("_last"), F.sum("cnt").alias("cnt"))
             .select(*keys,
                     F.timestamp_seconds("_session").alias("session_start"),
                     F.timestamp_seconds("_last").alias("session_end"),
@@ -204,16 +210,17 @@ def sessions(df: DataFrame, keys: list[str], t: str, gap: Column,
 
 
 def count_windows(numbered: DataFrame, keys: list[str], k: str, size: int,
-                  fields: dict[str, str], value: str) -> DataFrame:
+                  fields: dict[str, str], value: str, rows: int | None = None) -> DataFrame:
     """Tumbling count windows over rows numbered ``k`` = 1, 2, ... per key.
 
     Rows ``size*(w-1)+1 .. size*w`` form window ``w``; incomplete tails are
-    not emitted. Each group has at most ``size`` rows.
+    not emitted. Each group has at most ``size`` rows. ``rows`` is the size of
+    ``numbered``, if known, so that large inputs spread over more tasks.
     """
     g = numbered.withColumn("window_no", F.floor((F.col(k) - 1) / size).cast("bigint") + 1)
     firsts = [F.min_by(src, k).alias(name) for name, src in fields.items() if name.startswith("first")]
     lasts = [F.max_by(src, k).alias(name) for name, src in fields.items() if name.startswith("last")]
-    return (g.groupBy(*keys, "window_no")
+    return (scan.spread(g, [*keys, "window_no"], rows).groupBy(*keys, "window_no")
             .agg(F.count(F.lit(1)).alias("_n"), *firsts, *lasts,
                  F.sum(value).cast("bigint").alias("sum_vc"),
                  F.array_sort(F.collect_list(F.struct(F.col(k).alias("k"), F.col(value).alias("v")))).alias("_lv"))
@@ -223,12 +230,13 @@ def count_windows(numbered: DataFrame, keys: list[str], k: str, size: int,
 
 
 def sliding_count_windows(numbered: DataFrame, keys: list[str], k: str, size: int,
-                          slide: int, emit_id: str, value: str) -> DataFrame:
+                          slide: int, emit_id: str, value: str, rows: int | None = None) -> DataFrame:
     """Every ``slide``-th row of a key emits its last ``size`` rows or fewer.
 
     Each row is copied to the (at most ``ceil(size/slide)``) emitting rows
     whose window holds it, then grouped by emitting row: groups are bounded
-    by ``size``, whatever the key's volume.
+    by ``size``, whatever the key's volume. ``rows`` is the size of
+    ``numbered``, if known, so that large inputs spread over more tasks.
     """
     j = F.col(k)
     first_emit = F.ceil(j / slide).cast("bigint") * slide
@@ -237,6 +245,7 @@ def sliding_count_windows(numbered: DataFrame, keys: list[str], k: str, size: in
         "_emit", F.explode(F.sequence(first_emit, F.greatest(first_emit, last_emit),
                                       F.lit(slide).cast("bigint"))))
     fanned = fanned.where(F.col("_emit") <= j + size - 1)
+    fanned = scan.spread(fanned, [*keys, "_emit"], rows and rows * math.ceil(size / slide))
     return (fanned.groupBy(*keys, "_emit")
             .agg(F.max_by(emit_id, k).alias(emit_id), F.max(k).alias("_top"),
                  F.count(F.lit(1)).cast("int").alias("cnt"),

@@ -41,7 +41,7 @@ def readings_by_window(spark: SparkSession, data_dir: str, cols: list[str], keys
         m = F.unix_micros(F.col(clock))
         step = F.lit(size_s * 1_000_000).cast("bigint")
         window = m - F.pmod(m, step)
-    return scan.prepare(raw.select(*cols), keys, window, distinct=True)
+    return scan.prepare(raw.select(*cols), keys, window, distinct=True, rows=raw.count())
 
 
 def readings_by_chunk(spark: SparkSession, data_dir: str, cols: list[str],
@@ -54,7 +54,7 @@ def readings_by_chunk(spark: SparkSession, data_dir: str, cols: list[str],
     """
     raw = readings(spark, data_dir)
     chunk = scan.chunks(raw, [F.col(chunk_on), F.col("rec_id")])
-    return scan.prepare(raw.select(*cols), keys, chunk, distinct=True)
+    return scan.prepare(raw.select(*cols), keys, chunk, distinct=True, rows=raw.count())
 
 
 def arrival_order() -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import ranking, scan, windows
-from tideline.plans.common import (arrival_order, readings_by_chunk, readings_by_window,
+from tideline.plans.common import (arrival_order, readings, readings_by_chunk, readings_by_window,
                                    readings_once)
 
 
@@ -64,7 +64,8 @@ FROM w GROUP BY id, s
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and level total per sensor, 10 s windows starting every 5 s."""
     r = readings_by_window(spark, data_dir, ["rec_id", "id", "ts", "vc"], ["id"], 5)
-    return windows.sliding_counts(r, ["id"], "ts", "vc", size_s=10, slide_s=5)
+    return windows.sliding_counts(r, ["id"], "ts", "vc", size_s=10, slide_s=5,
+                                  rows=readings(spark, data_dir).count())
 
 
 SLIDING_WINDOW_SQL = """
@@ -160,7 +161,8 @@ FROM w GROUP BY id, s
 def session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor sessions closed by 5 s without a reading."""
     r = readings_by_chunk(spark, data_dir, ["rec_id", "id", "ts"], ["id"], chunk_on="ts")
-    return windows.sessions(r, ["id"], "ts", F.lit(5), "rec_id", chunk=F.col(scan.CHUNK))
+    return windows.sessions(r, ["id"], "ts", F.lit(5), "rec_id", chunk=F.col(scan.CHUNK),
+                            size=readings(spark, data_dir).count())
 
 
 SESSION_WINDOW_SQL = """
@@ -178,7 +180,8 @@ FROM f GROUP BY id, sn
 def dynamic_session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor sessions where each reading's level is its gap in seconds."""
     r = readings_by_chunk(spark, data_dir, ["rec_id", "id", "ts", "vc"], ["id"], chunk_on="ts")
-    return windows.sessions(r, ["id"], "ts", F.col("vc"), "rec_id", chunk=F.col(scan.CHUNK))
+    return windows.sessions(r, ["id"], "ts", F.col("vc"), "rec_id", chunk=F.col(scan.CHUNK),
+                            size=readings(spark, data_dir).count())
 
 
 DYNAMIC_SESSION_WINDOW_SQL = """
@@ -203,7 +206,8 @@ def count_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary for every 5 consecutive readings of a sensor."""
     return windows.count_windows(
         _numbered(spark, data_dir), ["id"], "k", 5,
-        {"first_rec_id": "rec_id", "last_rec_id": "rec_id"}, "vc")
+        {"first_rec_id": "rec_id", "last_rec_id": "rec_id"}, "vc",
+        rows=readings(spark, data_dir).count())
 
 
 COUNT_WINDOW_SQL = """
@@ -220,7 +224,8 @@ FROM g GROUP BY id, window_no HAVING count(*) = 5
 def sliding_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every second reading of a sensor summarises its last five readings."""
     return windows.sliding_count_windows(_numbered(spark, data_dir), ["id"], "k",
-                                         size=5, slide=2, emit_id="rec_id", value="vc")
+                                         size=5, slide=2, emit_id="rec_id", value="vc",
+                                         rows=readings(spark, data_dir).count())
 
 
 SLIDING_COUNT_WINDOW_SQL = """
