@@ -124,6 +124,7 @@ def test_timers_use_a_scalar_subquery_not_a_join(spark, small_dir, fn):
 MANY_ROWS = [
     windows.session_window,
     windows.dynamic_session_window,
+    state.last_value_ttl,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
