@@ -125,6 +125,7 @@ MANY_ROWS = [
     windows.session_window,
     windows.dynamic_session_window,
     state.last_value_ttl,
+    lateness.event_time,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
