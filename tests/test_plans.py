@@ -126,6 +126,7 @@ MANY_ROWS = [
     windows.dynamic_session_window,
     state.last_value_ttl,
     lateness.event_time,
+    windows.sliding_window,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
