@@ -127,6 +127,7 @@ MANY_ROWS = [
     state.last_value_ttl,
     lateness.event_time,
     windows.sliding_window,
+    running.running_histogram,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
