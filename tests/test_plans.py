@@ -128,6 +128,7 @@ MANY_ROWS = [
     lateness.event_time,
     windows.sliding_window,
     running.running_histogram,
+    running.changelog,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
