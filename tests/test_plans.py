@@ -129,6 +129,7 @@ MANY_ROWS = [
     windows.sliding_window,
     running.running_histogram,
     running.changelog,
+    windows.count_window,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
