@@ -130,6 +130,7 @@ MANY_ROWS = [
     running.running_histogram,
     running.changelog,
     windows.count_window,
+    running.running_avg,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
