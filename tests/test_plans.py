@@ -131,6 +131,7 @@ MANY_ROWS = [
     running.changelog,
     windows.count_window,
     running.running_avg,
+    running.running_sum,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
