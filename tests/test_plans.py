@@ -132,6 +132,7 @@ MANY_ROWS = [
     windows.count_window,
     running.running_avg,
     running.running_sum,
+    windows.running_top_k,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
