@@ -134,6 +134,7 @@ MANY_ROWS = [
     running.running_sum,
     windows.running_top_k,
     windows.sliding_count_window,
+    running.running_min_max_by,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
