@@ -135,6 +135,7 @@ MANY_ROWS = [
     windows.running_top_k,
     windows.sliding_count_window,
     running.running_min_max_by,
+    windows.tumbling_window,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
