@@ -136,6 +136,7 @@ MANY_ROWS = [
     windows.sliding_count_window,
     running.running_min_max_by,
     windows.tumbling_window,
+    state.jump_alerts,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
