@@ -137,6 +137,7 @@ MANY_ROWS = [
     running.running_min_max_by,
     windows.tumbling_window,
     state.jump_alerts,
+    running.running_min_max,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
