@@ -138,6 +138,7 @@ MANY_ROWS = [
     windows.tumbling_window,
     state.jump_alerts,
     running.running_min_max,
+    running.running_reduce,
 ]
 REGROUPED = [windows.session_window, windows.dynamic_session_window, windows.sliding_window, windows.count_window,
              windows.sliding_count_window]
