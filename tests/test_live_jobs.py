@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tideline import tables
 from tideline.plans import daily
 from tideline.sinks import repair
-from tideline.streaming import alarms, corrections, ordered, pairs
+from tideline.streaming import alarms, batches, corrections, ordered, pairs
+from tideline.streaming import windows as closed
 
 START = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
 
@@ -177,6 +178,35 @@ def test_pairs_forget_rows_without_future_partners(spark, tmp_path):
     assert sorted((r["stream"], r["record"]) for r in still) == [("pulse", 3), ("reading", 4)]
 
 
+def test_each_record_reaches_the_handler_once(spark, tmp_path):
+    got = {}
+
+    def handler(rows, batch_id):
+        got[batch_id] = sorted((r["a"], r["b"] or "") for r in rows.collect())
+
+    deliver = batches.each_once(handler, str(tmp_path), ["a", "b"])
+    deliver(spark.createDataFrame([(1, "x"), (1, "x"), (1, None), (9, "y")], "a long, b string"), 0)
+    for _ in range(2):
+        deliver(spark.createDataFrame([(1, "x"), (1, None), (1, "z"), (2, "x")], "a long, b string"), 1)
+    deliver(spark.createDataFrame([(9, "y"), (2, "x"), (3, None)], "a long, b string"), 2)
+    assert got == {0: [(1, ""), (1, "x"), (9, "y")], 1: [(1, "z"), (2, "x")], 2: [(3, "")]}
+
+
+@pytest.mark.parametrize("job", ["corrected"])
+def test_known_records_are_no_stream_state(spark, tmp_path, job):
+    """State of streams stays in executor memory, which a long one would fill."""
+    rows, root = made_up(60, 3), f"{tmp_path}/job"
+    for n, part in enumerate((rows[:40], rows[30:])):
+        write(spark, part, tables.READINGS, f"{tmp_path}/in/{n}")
+        source = stream(spark, tables.READINGS, f"{tmp_path}/in")
+        if job == "corrected":
+            corrections.correct_windows(source, root)
+        else:
+            closed.run(spark, source, closed.ClosedWindowJob(root, "top_n"), ["rec_id"])
+    assert spark.read.parquet(f"{root}/seen/batch=*").count() == len(rows)
+    assert not os.path.exists(f"{root}/checkpoint/state")
+
+
 def windows(rows, lateness_ms):
     """Results by window: number, count and sum, and the late rows."""
     latest, found, late = None, {}, []

@@ -9,7 +9,10 @@ as long as readers only take committed batch folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,3 +61,30 @@ def forget(spark: SparkSession, root: str, batch_ids: list[int]) -> None:
     for batch_id in batch_ids:
         _, path, fs = _fs(spark, f"{root}/batch={batch_id}")
         fs.delete(path, True)
+
+
+def each_once(handler: Callable[[DataFrame, int], None], root: str, key: list[str]) -> Callable[[DataFrame, int], None]:
+    """Let ``handler`` see each record once, however often it is delivered.
+
+    The keys of all batches stand in a table under ``root``. Each batch is
+    joined with those in its own range of the first key column, so what tasks
+    hold in memory does not grow with the stream.
+    """
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates(key)
+        earlier = [f"{root}/batch={b}" for b in committed_batches(spark, root) if b < batch_id]
+        if earlier:
+            low, high = batch.agg(F.min(key[0]), F.max(key[0])).first()
+            seen = spark.read.schema(batch.select(*key).schema).parquet(*earlier)
+            seen = seen.where(F.col(key[0]).between(F.lit(low), F.lit(high)) | F.col(key[0]).isNull())
+            seen = seen.select(*[F.col(c).alias(f"seen_{c}") for c in key])
+            same = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in key]
+            rows = rows.join(seen, same, "left_anti")
+        rows = rows.persist()
+        try:
+            write_batch(rows.select(*key), root, batch_id)
+            handler(rows, batch_id)
+        finally:
+            rows.unpersist()
+    return deliver

@@ -131,7 +131,11 @@ def correct_windows(readings: DataFrame, root: str, replay_horizon: str | None =
     """Window results of all readings the source holds now; calling it again
     goes on from the checkpoint."""
     job = reading_windows(root)
-    run_available(distinct_readings(readings, replay_horizon).writeStream.foreachBatch(job)
+    if replay_horizon:
+        readings = distinct_readings(readings, replay_horizon)
+    else:
+        job = B.each_once(job, f"{root}/seen", ["rec_id"])
+    run_available(readings.writeStream.foreachBatch(job)
                   .option("checkpointLocation", f"{root}/checkpoint"))
 
 
@@ -170,8 +174,13 @@ class FeedWindows(CorrectedWindows):
 def feed_windows(records: DataFrame, root: str, replay_horizon: str | None = None) -> None:
     """From topic records to closed windows per sensor, late records and
     rejected ones, all written by the same batch."""
-    parsed = topics.parse_records(topics.distinct_records(records, replay_horizon))
+    job = FeedWindows(root)
+    if replay_horizon:
+        records = topics.distinct_records(records, replay_horizon)
+    else:
+        job = B.each_once(job, f"{root}/seen", ["offset", "partition", "topic"])
+    parsed = topics.parse_records(records)
     dated = F.when(~F.col("ts").between(FIRST_TS, LAST_TS), F.lit("time out of range"))
     parsed = parsed.withColumn("reason", F.coalesce("reason", dated))
-    run_available(parsed.writeStream.foreachBatch(FeedWindows(root))
+    run_available(parsed.writeStream.foreachBatch(job)
                   .option("checkpointLocation", f"{root}/checkpoint"))
