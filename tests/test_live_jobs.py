@@ -192,7 +192,7 @@ def test_each_record_reaches_the_handler_once(spark, tmp_path):
     assert got == {0: [(1, ""), (1, "x"), (9, "y")], 1: [(1, "z"), (2, "x")], 2: [(3, "")]}
 
 
-@pytest.mark.parametrize("job", ["corrected"])
+@pytest.mark.parametrize("job", ["corrected", "top_n"])
 def test_known_records_are_no_stream_state(spark, tmp_path, job):
     """State of streams stays in executor memory, which a long one would fill."""
     rows, root = made_up(60, 3), f"{tmp_path}/job"

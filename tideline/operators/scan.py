@@ -28,7 +28,7 @@ CHUNK = "_chunk"
 MOST_CHUNKS = 20_000
 TASK_ROWS = 250_000
 SAMPLED = 50
-FEW = 40
+STEPS = 6
 
 
 @dataclass(frozen=True)
@@ -106,15 +106,26 @@ def _at_or_after(place: list[Column], bound: list[Column]) -> Column:
 
 
 def _bounds_passed(place: list[tuple[Column, str]], bounds: list[list]) -> Column:
-    """How many of the sorted ``bounds`` are at or before a row's place: a few
-    are compared in generated code, more by binary search."""
+    """How many of the sorted ``bounds`` are at or before a row's place. The
+    first steps of the binary search are compared in generated code, so a row
+    costs one comparison for each; what is left of many bounds is searched in
+    arrays."""
+    columns = [c for c, _ in place]
+
+    def search(low: int, high: int, steps: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        if not steps:
+            return _searched(place, bounds[low:high]) + low
+        middle = (low + high) // 2
+        values = [F.lit(v).cast(kind) for v, (_, kind) in zip(bounds[middle], place, strict=True)]
+        return F.when(_at_or_after(columns, values), search(middle + 1, high, steps - 1)).otherwise(
+            search(low, middle, steps - 1))
+    return search(0, len(bounds), STEPS)
+
+
+def _searched(place: list[tuple[Column, str]], bounds: list[list]) -> Column:
     columns = [c for c, _ in place]
-    if len(bounds) < FEW:
-        passed = F.lit(0)
-        for bound in bounds:
-            values = [F.lit(v).cast(kind) for v, (_, kind) in zip(bound, place, strict=True)]
-            passed = passed + F.when(_at_or_after(columns, values), 1).otherwise(0)
-        return passed
     lists = [F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
              for values, (_, kind) in zip(zip(*bounds, strict=True), place, strict=True)]
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])

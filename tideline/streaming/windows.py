@@ -136,15 +136,17 @@ def run(spark: SparkSession, source: DataFrame, job: ClosedWindowJob,
         record_key: list[str], timeout_s: int | None = None, replay_horizon: str | None = None) -> None:
     """Run ``job`` over everything currently in ``source`` and stop.
 
-    Redelivered records are dropped first by Spark's stateful
-    de-duplication (bounded by ``replay_horizon`` of arrival time when given).
+    Redelivered records are dropped first: by a table of all record keys or,
+    with ``replay_horizon``, by Spark's stateful de-duplication within that
+    much arrival time.
     The checkpoint makes a later call resume where this one stopped.
     """
     if replay_horizon:
-        distinct = source.withWatermark("arrival", replay_horizon).dropDuplicatesWithinWatermark(record_key)
+        source = source.withWatermark("arrival", replay_horizon).dropDuplicatesWithinWatermark(record_key)
+        handler = job
     else:
-        distinct = source.dropDuplicates(record_key)
-    query = (distinct.writeStream.foreachBatch(job)
+        handler = B.each_once(job, f"{job.root}/seen", record_key)
+    query = (source.writeStream.foreachBatch(handler)
              .option("checkpointLocation", f"{job.root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination(timeout_s)
