@@ -1,6 +1,7 @@
 """Text operators against plain versions of the same rules."""
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -80,6 +81,18 @@ def test_similarity_join_follows_chains(spark):
     assert {r["component_id"] for r in got} == {89}
 
 
+def test_sets_that_share_much_are_compared_once(spark):
+    rng = random.Random(2)
+    held = {name: set(rng.sample(range(200), rng.choice([3, 80, 150]))) for name in range(40)}
+    meets = spark.createDataFrame([(m, name, 100) for name, own in held.items() for m in own], "meet long, name long, n int")
+    whole = spark.createDataFrame([(name, [0] * jaccard.SKETCH) for name in held], "name long, sketch array<long>")
+    roots = spark.createDataFrame([(1, 0), (2, 0)], "node long, root long")
+    got = [(r["name"], r["other"]) for r in jaccard._alike(jaccard._apart(meets, roots), whole, 80).collect()]
+    want = {(a, b) for a in held for b in held if a < b and held[a] & held[b] and b > 2}
+    assert set(got) == want
+    assert len(got) < 2 * len(want)
+
+
 def test_quality_counts(docs, empty):
     want = []
     for i, text in ids_and_texts(docs):

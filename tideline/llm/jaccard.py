@@ -33,6 +33,8 @@ SKETCH = 16
 COMPARE = 0.02
 # Times that unconnected sets are compared with a single one of each meeting.
 LEADS = 2
+# Meetings that a set remembers, to tell whether it met another one before.
+KNOWN = 16
 WHOLE = "name long, elements array<long>, sketch array<long>"
 
 
@@ -188,17 +190,52 @@ def _apart(meets: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(apart, "meet")
 
 
-def _maybe_alike(placed: DataFrame, other: DataFrame, percent: int) -> DataFrame:
-    """Pairs that meet unconnected, without those that size or sketch prove
-    unlike. One set of such a pair is outside the meeting's main root, so only
-    these sets look for others."""
+def _same_size(percent: float) -> str:
+    return f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
+
+
+def _same_sketch(percent: float) -> str:
     unlike = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH))
-    ends = [F.struct(F.col(f"{side}name").alias("name"), F.col(f"{side}root").alias("root")) for side in ("", "other_")]
-    return (placed.where("root != main").join(other, "meet").where("root != other_root")
-            .where(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
-            .where(f"{100 + percent} * ({unlike}) <= {100 - percent} * (n + other_n)")
-            .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
-            .select("low.name", "low.root", F.col("high.name").alias("other"), F.col("high.root").alias("other_root")))
+    return f"{100 + percent} * ({unlike}) <= {100 - percent} * (n + other_n)"
+
+
+def _renamed(sets: DataFrame, *kept: str) -> DataFrame:
+    return sets.select(*(c if c in kept else F.col(c).alias(f"other_{c}") for c in sets.columns))
+
+
+def _met(placed: DataFrame, other: DataFrame, *rules: str) -> DataFrame:
+    """Pairs that meet unconnected and obey ``rules``. One set of such a pair
+    is outside the meeting's main root, so only these sets look for others."""
+    pairs = placed.where("root != main").join(other, "meet").where("root != other_root")
+    for rule in rules:
+        pairs = pairs.where(rule)
+    ends = [F.struct(*(F.col(side + c).alias(c) for c in ("name", "root", "n"))) for side in ("", "other_")]
+    return (pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+            .select("low.*", F.col("high.name").alias("other"), F.col("high.root").alias("other_root"),
+                    F.col("high.n").alias("other_n")))
+
+
+def _alike_leads(placed: DataFrame, whole: DataFrame, percent: float, turn: int) -> DataFrame:
+    """Pairs of a set and the lead of one of its meetings that may be alike.
+    Each ``turn`` draws other leads."""
+    other = _renamed(placed, "meet", "main")
+    draw = F.struct(F.col("main") != F.col("other_root"), F.xxhash64(F.lit(turn), "other_name"),
+                    *(c for c in other.columns if c not in ("meet", "main")))
+    leads = other.groupBy("meet").agg(F.min(draw).alias("lead")).select("meet", "lead.*")
+    sketches = whole.select("name", "sketch")
+    return (_met(placed, leads, _same_size(percent)).distinct().join(sketches, "name")
+            .join(sketches.toDF("other", "other_sketch"), "other").where(_same_sketch(percent)))
+
+
+def _alike(placed: DataFrame, whole: DataFrame, percent: float) -> DataFrame:
+    """All pairs of sets that meet unconnected and may be alike. Those that
+    share hundreds of elements meet as often; a pair counts at the lowest of
+    its meetings that both sets know, or wherever they know none."""
+    known = placed.groupBy("name").agg(F.slice(F.array_sort(F.collect_set("meet")), 1, KNOWN).alias("known"))
+    placed = stored(placed.join(known.join(whole.select("name", "sketch"), "name"), "name"), "known")
+    return _met(placed, _renamed(placed.drop("main"), "meet"), _same_size(percent), _same_sketch(percent),
+                "name < other_name OR other_root = main",
+                "meet <= coalesce(array_min(array_intersect(known, other_known)), meet)")
 
 
 def unite(left: DataFrame, whole: DataFrame, roots: DataFrame, percent: float) -> DataFrame:
@@ -212,15 +249,10 @@ def unite(left: DataFrame, whole: DataFrame, roots: DataFrame, percent: float) -
     # They are compared with one set of each meeting, a new one every time,
     # which unites large groups. The few that are left are compared one by one.
     for turn in range(LEADS + 1):
-        placed = stored(_apart(meets, roots).join(whole.select("name", "sketch"), "name"), "apart")
-        other = placed.select("meet", "main", *(F.col(c).alias(f"other_{c}") for c in ("name", "n", "root", "sketch")))
-        if turn < LEADS:
-            draw = F.struct(F.col("main") != F.col("other_root"), F.xxhash64(F.lit(turn), "other_name"),
-                            *(c for c in other.columns if c not in ("meet", "main")))
-            other = other.groupBy("meet").agg(F.min(draw).alias("lead")).select("meet", "lead.*")
-        else:
-            other = other.drop("main")
-        roots = merged(roots, _confirmed(_maybe_alike(placed, other, percent), whole, percent, "root", "other_root"))
+        placed = stored(_apart(meets, roots), "apart")
+        pairs = _alike_leads(placed, whole, percent, turn) if turn < LEADS else _alike(placed, whole, percent).distinct()
+        pairs = pairs.select("name", "root", "other", "other_root")
+        roots = merged(roots, _confirmed(pairs, whole, percent, "root", "other_root"))
     return roots
 
 
