@@ -2,13 +2,16 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import SCHEMA, WORD, ids_and_texts, odd_rows
+from tests.llm.corpus import SCHEMA, WORD, ids_and_texts, odd_rows, sentence
 from tideline.llm import jaccard, lines, mixing, packing, quality, repeats, tokencount
 from tideline.llm.tokens import load
+from tideline.llm.wordhash import pieces
 
 LAST = 1 << 62
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -214,3 +217,17 @@ def test_mixing_meets_its_limits(spark, docs, empty):
     assert all(900 <= t <= 1250 for t in totals.values())
     assert mixing.mix_sources(docs).select("row.doc_id", "row.key").distinct().count() > 20
     assert mixing.mix_sources(empty).count() == 0
+
+
+def test_lines_of_large_batches_take_little_memory():
+    rng = random.Random(4)
+    texts = ["\n".join(sentence(rng, 8) for _ in range(100)) for _ in range(1500)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    assert batch.nbytes > 6 << 20
+    tracemalloc.start()
+    for piece in pieces(batch, "text"):
+        for _ in lines._bands(piece):
+            pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20

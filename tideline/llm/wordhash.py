@@ -1,7 +1,7 @@
 """Vectorised word hashing for whole text columns.
 
 Texts stay in their Arrow buffer: words (runs of bytes other than white
-space) are found and hashed with array operations, a few megabytes at a time,
+space) are found and hashed with array operations, about a megabyte at a time,
 so memory stays bounded whatever the number or the length of the texts.
 Hashes are 64 bit polynomials modulo 2**64, mixed at the end; they are the
 same in every task and every run.
@@ -156,7 +156,7 @@ def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
-def pieces(batch: pa.RecordBatch, text: str, size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, text: str, size: int = BLOCK) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``size`` bytes of text."""
     column = batch.column(batch.schema.get_field_index(text))
     lengths = np.asarray(pc.binary_length(column).fill_null(0), dtype=np.int64)
