@@ -96,6 +96,20 @@ def test_sets_that_share_much_are_compared_once(spark):
     assert len(got) < 2 * len(want)
 
 
+def test_near_copies_first_meet_by_few_keys():
+    rng = random.Random(4)
+    common = rng.sample(range(1 << 60), 22)
+    sets = [sorted({*rng.sample(common, 20), rng.randrange(1 << 60), rng.randrange(1 << 60)}) for _ in range(50)]
+    batch = pa.RecordBatch.from_pydict({"name": list(range(50)), "n": [100] * 50, "elements": sets, "need": [10] * 50})
+    keys = defaultdict(set)
+    for part in jaccard._meeting(80, 128)([batch]):
+        for row in part.to_pylist():
+            if row["early"] and row["pairs"]:
+                keys[row["name"]].add(row["meet"])
+    assert {len(own) for own in keys.values()} == {jaccard.EARLY}
+    assert all(any(keys[a] & keys[b] for b in keys if b != a) for a in range(50))
+
+
 def test_quality_counts(docs, empty):
     want = []
     for i, text in ids_and_texts(docs):

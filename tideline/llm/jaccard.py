@@ -31,6 +31,9 @@ WIDTH = 5
 SKETCH = 16
 # Cost of comparing two sets, in rows shuffled.
 COMPARE = 0.02
+# Keys, the lowest of each set, by which sets are compared first. Similar sets
+# have most keys in common, so also some of these.
+EARLY = 16
 # Times that unconnected sets are compared with a single one of each meeting.
 LEADS = 2
 # Meetings that a set remembers, to tell whether it met another one before.
@@ -88,10 +91,15 @@ def _first_elements(percent: int):
     return work
 
 
+def _lowest(keys: np.ndarray) -> np.ndarray:
+    """Whether a key is one of the ``EARLY`` lowest."""
+    return keys <= np.partition(keys, EARLY - 1)[EARLY - 1] if len(keys) > EARLY else np.ones(len(keys), dtype=bool)
+
+
 def _meeting(percent: int, border: int):
     """Keys under which a set meets others: pairs of elements if it is light,
     single ones if it is heavy, may be similar to a heavy one or need share
-    no more than one."""
+    no more than one. ``early`` marks the lowest keys of either kind."""
     def run(batches):
         for batch in batches:
             keys, names, sizes, light = [], [], [], []
@@ -112,7 +120,7 @@ def _meeting(percent: int, border: int):
                     sizes.append(np.full(len(keys[-1]), n, dtype=np.int32))
             if keys:
                 yield table(meet=np.concatenate(keys), name=np.concatenate(names), n=np.concatenate(sizes),
-                            pairs=np.concatenate(light))
+                            pairs=np.concatenate(light), early=np.concatenate([_lowest(k) for k in keys]))
     return run
 
 
@@ -176,7 +184,7 @@ def _ranked(rows: DataFrame, need: str) -> DataFrame:
 
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     return stored(sets.drop("seen").mapInArrow(_meeting(percent, _border(sets)),
-                                               "meet long, name long, n int, pairs boolean"), "meets")
+                                               "meet long, name long, n int, pairs boolean, early boolean"), "meets")
 
 
 def _apart(meets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -278,10 +286,11 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                              WHOLE), "whole")
     meets = _meetings(sets, percent)
 
-    # Every set is first compared with one other that it meets.
-    lead = (meets.groupBy("meet").agg(F.min("name").alias("other"), F.max("name").alias("high"))
+    # Every set is first compared with one other that it meets by a low key.
+    early = meets.where("early").select("meet", "name")
+    lead = (early.groupBy("meet").agg(F.min("name").alias("other"), F.max("name").alias("high"))
             .where("other < high").select("meet", "other"))
-    pairs = meets.join(lead, "meet").where("name != other").groupBy("name").agg(F.min("other").alias("other"))
+    pairs = early.join(lead, "meet").where("name != other").groupBy("name").agg(F.min("other").alias("other"))
     roots = components(_confirmed(pairs, whole, percent, "name", "other"))
 
     # Those that still meet without being connected meet again.
