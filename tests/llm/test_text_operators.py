@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import SCHEMA, WORD, ids_and_texts, odd_rows, sentence
 from tideline.llm import jaccard, lines, mixing, packing, quality, repeats, tokencount
+from tideline.llm.frames import stored
 from tideline.llm.tokens import load
 from tideline.llm.wordhash import pieces
 
@@ -110,6 +112,16 @@ def test_near_copies_first_meet_by_few_keys():
     assert all(any(keys[a] & keys[b] for b in keys if b != a) for a in range(50))
 
 
+def test_steps_send_few_megabytes_at_once_to_python(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("long text "), 10_000).alias("text"))
+    found = stored(texts.mapInArrow(sizes, "size long"), "sizes").agg(F.sum("size"), F.max("size")).first()
+    assert found[0] >= 30_000_000
+    assert found[1] < 8_000_000
+
+
 def test_quality_counts(docs, empty):
     want = []
     for i, text in ids_and_texts(docs):
