@@ -286,11 +286,13 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                              WHOLE), "whole")
     meets = _meetings(sets, percent)
 
-    # Every set is first compared with one other that it meets by a low key.
+    # Every set is first compared with one or two others that it meets by low keys.
     early = meets.where("early").select("meet", "name")
     lead = (early.groupBy("meet").agg(F.min("name").alias("other"), F.max("name").alias("high"))
             .where("other < high").select("meet", "other"))
-    pairs = early.join(lead, "meet").where("name != other").groupBy("name").agg(F.min("other").alias("other"))
+    pairs = (early.join(lead, "meet").where("name != other").groupBy("name")
+             .agg(F.array_distinct(F.array(F.min("other"), F.max("other"))).alias("others"))
+             .select("name", F.explode("others").alias("other")))
     roots = components(_confirmed(pairs, whole, percent, "name", "other"))
 
     # Those that still meet without being connected meet again.
